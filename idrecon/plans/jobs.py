@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from idrecon.plans import review as phases
 from idrecon.plans.reports import Review
+from idrecon.sources import csv as CSV
 from idrecon.sources import snapshots as S
 from idrecon.sources.inputs import table_path
 
@@ -299,3 +301,40 @@ def rare_entitlements_for_title(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_summary_by_department(spark: SparkSession, folder: str) -> DataFrame:
     return _review(spark, folder).review_summary_by_department
+
+
+# Whole review phases --------------------------------------------------------------------------------------
+
+def _runs_root(spark: SparkSession) -> str:
+    return S.work_root(spark) + "/runs"
+
+
+def run_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Phase one end to end in a new run folder: (report, row_count) of the ten reports."""
+    return phases.run_review(spark, folder, _runs_root(spark), S.snapshot_id())
+
+
+def close_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Both phases in a new run folder: (report, row_count) of the six phase-two reports."""
+    run_id = S.snapshot_id()
+    phases.run_review(spark, folder, _runs_root(spark), run_id)
+    return phases.close_review(spark, folder, _runs_root(spark), run_id)
+
+
+# Files ----------------------------------------------------------------------------------------------------
+
+def csv_report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The conformed account table (without its group array) written as a CSV report to a new folder and
+    read back as text."""
+    table = _review(spark, folder).directory.drop("groups")
+    path = S.new_snapshot_path(S.work_root(spark) + "/reports", "directory_accounts_csv")
+    S.refuse_inputs(path, [table_path(folder, "directory_accounts")])
+    CSV.write_csv_report(table, path)
+    return CSV.read_csv_report(spark, path, table.columns)
+
+
+def master_snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The account master written to a fresh snapshot (never over an input) and read back."""
+    r = _review(spark, folder)
+    return _written(spark, r.account_master, folder, "account_master",
+                    ("roster", "directory_accounts", "role_sheet"))

@@ -77,6 +77,8 @@ STEPS: tuple[tuple[str, str], ...] = (
     ("operators", "group_membership_counts"),
     ("operators", "rare_entitlements_for_title"),
     ("operators", "review_summary_by_department"),
+    ("sources", "csv_report_roundtrip"),
+    ("operators", "master_snapshot_roundtrip"),
 )
 
 # Steps that only feed others and are not reports of their own.

@@ -35,11 +35,24 @@ class ReviewInputs:
     """
 
     def __init__(self, raw: dict[str, DataFrame] | None = None, policy: ReviewPolicy = DEFAULT_POLICY,
-                 spark: SparkSession | None = None, folder: str | None = None):
+                 spark: SparkSession | None = None, folder: str | None = None,
+                 conformed: dict[str, DataFrame] | None = None):
         self._raw = dict(raw or {})
         self.policy = policy
         self._spark = spark
         self.folder = folder
+        # Tables already conformed (for example read back from a run folder); they are distinct already.
+        self._conformed = dict(conformed or {})
+
+    @classmethod
+    def from_conformed(cls, conformed: dict[str, DataFrame], policy: ReviewPolicy = DEFAULT_POLICY,
+                       raw: dict[str, DataFrame] | None = None) -> "ReviewInputs":
+        """Inputs whose conformed tables exist already, keyed by input name."""
+        return cls(raw=raw, policy=policy, conformed=conformed)
+
+    def _or(self, table: str, build) -> DataFrame:
+        given = self._conformed.get(table)
+        return given if given is not None else build()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, policy: ReviewPolicy = DEFAULT_POLICY) -> "ReviewInputs":
@@ -83,47 +96,50 @@ class ReviewInputs:
 
     @cached_property
     def roster(self) -> DataFrame:
-        return C.conform_roster(self.roster_raw)
+        return self._or("roster", lambda: C.conform_roster(self.roster_raw))
 
     @cached_property
     def directory(self) -> DataFrame:
-        return C.conform_directory(self.directory_raw, self.policy.group_delimiter)
+        return self._or("directory_accounts", lambda: C.conform_directory(self.directory_raw, self.policy.group_delimiter))
 
     @cached_property
     def role_sheet(self) -> DataFrame:
-        return C.conform_role_sheet(self.role_sheet_raw, self.policy.group_delimiter)
+        return self._or("role_sheet", lambda: C.conform_role_sheet(self.role_sheet_raw, self.policy.group_delimiter))
 
     @cached_property
     def contractors(self) -> DataFrame:
-        return C.conform_contractors(self.contractors_raw)
+        return self._or("contractors", lambda: C.conform_contractors(self.contractors_raw))
 
     @cached_property
     def review_decisions(self) -> DataFrame:
-        return C.conform_review_decisions(self.review_decisions_raw)
+        return self._or("review_decisions", lambda: C.conform_review_decisions(self.review_decisions_raw))
 
     # The same tables with exact repeats left in: only for uses that ignore how often a row occurs (key
     # lookups, distinct projections, duplicate-insensitive aggregates). They read only the columns used.
 
     @cached_property
     def roster_rows(self) -> DataFrame:
-        return C.conform_roster(self.roster_raw, distinct=False)
+        return self._or("roster", lambda: C.conform_roster(self.roster_raw, distinct=False))
 
     @cached_property
     def directory_rows(self) -> DataFrame:
-        return C.conform_directory(self.directory_raw, self.policy.group_delimiter, distinct=False)
+        return self._or("directory_accounts", lambda: C.conform_directory(
+            self.directory_raw, self.policy.group_delimiter, distinct=False))
 
     @cached_property
     def role_sheet_rows(self) -> DataFrame:
-        return C.conform_role_sheet(self.role_sheet_raw, self.policy.group_delimiter, distinct=False)
+        return self._or("role_sheet", lambda: C.conform_role_sheet(
+            self.role_sheet_raw, self.policy.group_delimiter, distinct=False))
 
     @cached_property
     def contractors_rows(self) -> DataFrame:
-        return C.conform_contractors(self.contractors_raw, distinct=False)
+        return self._or("contractors", lambda: C.conform_contractors(self.contractors_raw, distinct=False))
 
     @cached_property
     def review_decisions_rows(self) -> DataFrame:
-        return C.conform_review_decisions(self.review_decisions_raw, distinct=False)
+        return self._or("review_decisions", lambda: C.conform_review_decisions(
+            self.review_decisions_raw, distinct=False))
 
     @cached_property
     def exclusion_patterns(self) -> DataFrame:
-        return C.conform_exclusion_patterns(self.exclusion_patterns_raw)
+        return self._or("exclusion_patterns", lambda: C.conform_exclusion_patterns(self.exclusion_patterns_raw))

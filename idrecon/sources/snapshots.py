@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 import uuid
 from collections.abc import Iterable
 
@@ -21,10 +22,17 @@ class UnsafeTargetError(ValueError):
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (set by the cluster or the caller)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (set by the cluster or the caller).
+
+    Only a local-mode session without the setting gets a fresh folder of its own, since there the machine is
+    the whole cluster; on a cluster the setting is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="idrecon-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
