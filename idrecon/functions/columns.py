@@ -130,8 +130,8 @@ def flag(c: str) -> Column:
 def parse_timestamp(c: str) -> Column:
     """Lenient, zone-less timestamp parse of exported text.
 
-    The text is matched against the two accepted layouts and assembled with ``try_make_timestamp_ntz``, so an
-    impossible date (2/30) gives null and the session time zone never enters the computation.
+    The text must match one of the two accepted layouts exactly; an impossible date (2/30) gives null, and
+    the session time zone never enters the computation (see :func:`parse_timestamp_sql`).
     """
     return F.expr(parse_timestamp_sql(ident(c)))
 

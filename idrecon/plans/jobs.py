@@ -299,6 +299,11 @@ def rare_entitlements_for_title(spark: SparkSession, folder: str) -> DataFrame:
     return _review(spark, folder).rare_entitlements_for_title
 
 
+def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory logins grouped into identities through shared mailboxes, names and admin ownership."""
+    return _review(spark, folder).identity_clusters
+
+
 def review_summary_by_department(spark: SparkSession, folder: str) -> DataFrame:
     return _review(spark, folder).review_summary_by_department
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from idrecon.operators import accounts as A
 from idrecon.operators import analytics as N
 from idrecon.operators import changes as G
+from idrecon.operators import clusters as Q
 from idrecon.operators import closeout as X
 from idrecon.operators import hygiene as H
 from idrecon.functions import keys as K
@@ -312,6 +313,11 @@ class Review:
         return N.findings_by_department(reports, self.inputs.directory_rows)
 
 
+    @cached_property
+    def identity_clusters(self) -> DataFrame:
+        return Q.identity_clusters(self.inputs.directory_rows, self.policy.admin_marker)
+
+
 # Reports counted per department in the review summary.
 SUMMARISED_REPORTS = (
     "new_hires", "title_changes", "added_entitlements", "stale_logons", "stale_passwords",
