@@ -63,15 +63,14 @@ def next_period_role_sheet(merged: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def merge_decision_batch(state: DataFrame, master: DataFrame, decisions_so_far: DataFrame,
-                         batch: DataFrame, directory: DataFrame) -> DataFrame:
+def merge_decision_batch(state: DataFrame, decisions_so_far: DataFrame, batch: DataFrame,
+                         directory: DataFrame) -> DataFrame:
     """Next merged master after one batch of decisions.
 
-    Only names decided in ``batch`` change: their rows are replaced by the reviewed rows of every decision
-    so far for those names (decisions of one name accumulate). Applying a batch twice changes nothing.
-    ``master`` is unused for names already decided; it is kept for the first state.
+    Only names that a decision of ``batch`` found an account for change: all their rows are replaced by the
+    looked-up accounts of every decision so far for those names (decisions of one name accumulate).
+    Applying the same batch to the same state again gives the same result.
     """
-    touched = key_set(batch, "name")
-    decided = decisions_so_far.join(touched, "name", "left_semi")
-    replacement = reviewed_accounts(decided, directory)
+    touched = key_set(reviewed_accounts(batch, directory), "name")
+    replacement = reviewed_accounts(decisions_so_far.join(touched, "name", "left_semi"), directory)
     return lacking_key(state.select(*LINK), touched, "name").unionByName(replacement).distinct()
