@@ -304,6 +304,16 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return _review(spark, folder).identity_clusters
 
 
+def role_mining(spark: SparkSession, folder: str) -> DataFrame:
+    """Bundles of groups held together by many enabled accounts: candidate roles."""
+    return _review(spark, folder).role_mining
+
+
+def predict_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested review roles for current people missing from the previous role sheet."""
+    return _review(spark, folder).predict_role
+
+
 def review_summary_by_department(spark: SparkSession, folder: str) -> DataFrame:
     return _review(spark, folder).review_summary_by_department
 

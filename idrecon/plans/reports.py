@@ -19,6 +19,7 @@ from idrecon.operators import closeout as X
 from idrecon.operators import hygiene as H
 from idrecon.functions import keys as K
 from idrecon.operators import linking as L
+from idrecon.operators import mining as M
 from idrecon.policy import DEFAULT_POLICY, ReviewPolicy
 from idrecon.sources import conform as C
 from idrecon.sources.inputs import ReviewInputs
@@ -318,6 +319,15 @@ class Review:
         return Q.identity_clusters(self.inputs.directory_rows, self.policy.admin_marker)
 
 
+    @cached_property
+    def role_mining(self) -> DataFrame:
+        return M.role_bundles(self.inputs.directory_rows)
+
+    @cached_property
+    def predict_role(self) -> DataFrame:
+        return M.predict_role(self.review_population, self.inputs.role_sheet_rows, self.inputs.directory_rows)
+
+
 # Reports counted per department in the review summary.
 SUMMARISED_REPORTS = (
     "new_hires", "title_changes", "added_entitlements", "stale_logons", "stale_passwords",
