@@ -16,8 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from idrecon.operators.closeout import next_baseline
@@ -51,6 +51,8 @@ class ReviewRun:
         self.input_folder = input_folder
         self.input_paths = [table_path(input_folder, t) for t in INPUT_TABLES]
         S.refuse_inputs(self.path, self.input_paths + [input_folder])
+        # An empty marker table, so the marker folder exists from the start of a run.
+        spark.createDataFrame([], COUNTS_SCHEMA).coalesce(1).write.mode("ignore").parquet(self._marker("_start"))
 
     def _marker(self, step: str) -> str:
         return f"{self.path}/_completed/{step}"
@@ -60,17 +62,17 @@ class ReviewRun:
 
     def completed(self) -> dict[str, int]:
         """Completed steps and their row counts (a handful of marker rows)."""
-        try:
-            rows = self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.path}/_completed/*").collect()
-        except AnalysisException:
-            return {}
+        rows = self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.path}/_completed/*").collect()
         return {r.report: r.row_count for r in rows}
 
     def write_step(self, kind: str, name: str, df: DataFrame) -> int:
         """Write one table (replacing any partial earlier attempt), then record it as complete."""
         target = self.table_path(kind, name)
-        S.write_table(df, target, self.input_paths, mode="overwrite")
-        count = self.spark.read.parquet(target).count()
+        # The row count is observed while the table is written, so counting costs no second pass.
+        written = Observation(f"rows_{name}")
+        S.write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), target, self.input_paths,
+                      mode="overwrite")
+        count = written.get["rows"]
         marker = self.spark.createDataFrame([(name, count)], COUNTS_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").parquet(self._marker(name))
         return count
