@@ -70,15 +70,18 @@ def rare_entitlements_for_title(current: DataFrame, min_peers: int, max_share: f
 
 
 def findings_by_department(reports: dict[str, DataFrame], directory: DataFrame) -> DataFrame:
-    """Number of rows per report and directory department of each row's login (null is its own group)."""
+    """Number of rows per report and directory department of each row's login (null is its own group).
+
+    The logins of all reports are tagged and unioned first, then counted per (report, login) on the map side,
+    joined once to the departments and summed: one join and two aggregations whatever the number of reports.
+    """
     departments = directory.select("sam", "department").where(F.col("sam").isNotNull()).distinct()
-    counted = None
+    tagged = None
     for name, rows in reports.items():
-        per_sam = rows.groupBy("sam").agg(F.count("*").alias("n"))
-        part = (
-            per_sam.join(departments, "sam", "left")
-            .groupBy("department").agg(F.sum("n").alias("findings"))
-            .select(F.lit(name).alias("report"), "department", F.col("findings").cast("bigint"))
-        )
-        counted = part if counted is None else counted.unionByName(part)
-    return counted
+        part = rows.select(F.lit(name).alias("report"), "sam")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    per_login = tagged.groupBy("report", "sam").agg(F.count("*").alias("n"))
+    return (
+        per_login.join(departments, "sam", "left")
+        .groupBy("report", "department").agg(F.sum("n").cast("bigint").alias("findings"))
+    )

@@ -15,13 +15,18 @@ from idrecon.plans import review as phases
 from idrecon.plans.reports import Review
 from idrecon.sources import csv as CSV
 from idrecon.sources import snapshots as S
-from idrecon.sources.inputs import table_path
+from idrecon.sources.inputs import check_raw, table_path
 
 
 def _review(spark: SparkSession, folder: str) -> Review:
     return Review.from_folder(spark, folder)
 
 
+def _ingested(spark: SparkSession, df: DataFrame, folder: str, table: str) -> DataFrame:
+    check_raw(spark, folder, table)
+    return _written(spark, df, folder, table, (table,))
+
+
 def _written(spark: SparkSession, df: DataFrame, folder: str, table: str, inputs: tuple[str, ...]) -> DataFrame:
     path = S.write_snapshot(df, S.work_root(spark) + "/tables", table,
                             inputs=[table_path(folder, t) for t in inputs])
@@ -32,14 +37,14 @@ def _written(spark: SparkSession, df: DataFrame, folder: str, table: str, inputs
 
 def ingest_roster(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed HR roster, written as a new table."""
-    return _written(spark, _review(spark, folder).roster, folder, "roster", ("roster",))
+    return _ingested(spark, _review(spark, folder).roster, folder, "roster")
 
 
 def ingest_directory_export(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed directory accounts, written as a new table; its quarantine is written beside it."""
     r = _review(spark, folder)
     _written(spark, r.rejected_directory_rows, folder, "rejected_directory_rows", ("directory_accounts",))
-    return _written(spark, r.directory, folder, "directory_accounts", ("directory_accounts",))
+    return _ingested(spark, r.directory, folder, "directory_accounts")
 
 
 def rejected_directory_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,18 +55,18 @@ def rejected_directory_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_role_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed previous role sheet, written as a new table."""
-    return _written(spark, _review(spark, folder).role_sheet, folder, "role_sheet", ("role_sheet",))
+    return _ingested(spark, _review(spark, folder).role_sheet, folder, "role_sheet")
 
 
 def ingest_contractors(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed contractor list, written as a new table."""
-    return _written(spark, _review(spark, folder).contractors, folder, "contractors", ("contractors",))
+    return _ingested(spark, _review(spark, folder).contractors, folder, "contractors")
 
 
 def ingest_review_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed review decisions, written as a new table."""
     r = _review(spark, folder)
-    return _written(spark, r.review_decisions, folder, "review_decisions", ("review_decisions",))
+    return _ingested(spark, r.review_decisions, folder, "review_decisions")
 
 
 # Key normalisation ----------------------------------------------------------------------------------------

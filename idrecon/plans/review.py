@@ -24,7 +24,7 @@ from idrecon.operators.closeout import next_baseline
 from idrecon.plans.reports import Review
 from idrecon.policy import DEFAULT_POLICY, ReviewPolicy
 from idrecon.sources import snapshots as S
-from idrecon.sources.inputs import INPUT_TABLES, ReviewInputs, table_path
+from idrecon.sources.inputs import INPUT_TABLES, ReviewInputs, check_raw, table_path
 
 PHASE_ONE_REPORTS = (
     "review_queue", "new_hires", "title_changes", "added_entitlements", "contractor_accounts",
@@ -110,6 +110,8 @@ def _conformed_inputs(run: ReviewRun, tables: tuple[str, ...], policy: ReviewPol
         "exclusion_patterns": lambda: raw.exclusion_patterns,
     }
     steps = {f"conformed_{t}": builders[t] for t in tables}
+    for t in tables:
+        check_raw(spark, run.input_folder, t)
     _run_steps(run, "conformed", steps, on_step)
     conformed = {t: run.read("conformed", f"conformed_{t}") for t in tables}
     return ReviewInputs.from_conformed(conformed, policy)

@@ -23,8 +23,13 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one raw input and project it onto its declared text schema (required columns checked)."""
-    return conform_columns(spark.read.parquet(table_path(folder, table)), table)
+    """Read one raw input with its declared text schema (a column the file lacks reads as null)."""
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(folder, table))
+
+
+def check_raw(spark: SparkSession, folder: str, table: str) -> None:
+    """Fail when the stored input lacks a required column (reads the file's own schema)."""
+    conform_columns(spark.read.parquet(table_path(folder, table)), table)
 
 
 class ReviewInputs:
