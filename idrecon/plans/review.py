@@ -15,6 +15,7 @@ with the same reports as an uninterrupted one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -85,15 +86,35 @@ class ReviewRun:
         return self.spark.createDataFrame([(n, done[n]) for n in names if n in done], COUNTS_SCHEMA)
 
 
+# Independent steps of a phase submitted as concurrent Spark jobs. Planning happens on the driver, so running
+# a few steps at once overlaps one step's planning with another's execution and keeps executors busy when a
+# single small step cannot use them all.
+CONCURRENT_STEPS = 4
+
+
 def _run_steps(run: ReviewRun, kind: str, steps: dict[str, Callable[[], DataFrame]],
-               on_step: StepCallback | None) -> None:
+               on_step: StepCallback | None, concurrency: int = CONCURRENT_STEPS) -> None:
     done = run.completed()
-    for name, build in steps.items():
-        if name in done:
-            continue
-        count = run.write_step(kind, name, build())
-        if on_step is not None:
-            on_step(name, count)
+    pending = {name: build for name, build in steps.items() if name not in done}
+    if len(pending) <= 1 or concurrency <= 1:
+        for name, build in pending.items():
+            count = run.write_step(kind, name, build())
+            if on_step is not None:
+                on_step(name, count)
+        return
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        futures = {pool.submit(lambda n=name, b=build: run.write_step(kind, n, b())): name
+                   for name, build in pending.items()}
+        try:
+            for future in as_completed(futures):
+                count = future.result()
+                if on_step is not None:
+                    on_step(futures[future], count)
+        except BaseException:
+            # Steps not started yet are dropped; running ones finish and are recorded, as after a stop.
+            for future in futures:
+                future.cancel()
+            raise
 
 
 def _conformed_inputs(run: ReviewRun, tables: tuple[str, ...], policy: ReviewPolicy,
