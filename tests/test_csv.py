@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+
 import pytest
 
 from idrecon.sources import csv as CSV
@@ -65,3 +67,12 @@ def test_missing_required_column_fails(spark):
 
     with pytest.raises(MissingColumnsError):
         conform_columns(spark.createDataFrame([("a",)], "first_name string"), "roster")
+
+
+def test_ordered_report_puts_nulls_last_and_breaks_ties(spark, scratch):
+    df = spark.createDataFrame([("b", "2"), (None, "1"), ("a", "9"), ("a", "1")], "k string, v string")
+    path = CSV.write_csv_report(df, os.path.join(scratch, "sorted"), order_by=["k"])
+    rows = []
+    for part in sorted(glob.glob(os.path.join(path, "part-*"))):
+        rows += [tuple(r) for r in CSV.read_csv_report(spark, part, ["k", "v"]).collect()]
+    assert rows == [("a", "1"), ("a", "9"), ("b", "2"), (None, "1")]
