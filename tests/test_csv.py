@@ -5,7 +5,6 @@ from __future__ import annotations
 import glob
 import os
 
-
 import pytest
 
 from idrecon.sources import csv as CSV
