@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idrecon.functions.columns import before_cutoff, contains_any, days_since
-from idrecon.operators.joins import having_key, lacking_key
+from idrecon.functions.columns import before_cutoff, contains_any, days_since, group_array
+from idrecon.operators.joins import having_key, lacking_key, left_join
 
 # Largest pattern list accepted as configuration; beyond it the list is data and should be joined.
 MAX_PATTERNS = 10_000
@@ -145,3 +145,29 @@ def disabled_accounts_with_groups(directory: DataFrame) -> DataFrame:
     return directory.where(~F.col("enabled") & (F.size("groups") > 0)).select(
         "sam", "name", "email", F.size("groups").cast("int").alias("group_count"),
     )
+
+
+def privileged_group_holders(directory: DataFrame, role_sheet: DataFrame, master: DataFrame,
+                             marker: str = "a-", group_delimiter: str = ",") -> DataFrame:
+    """Accounts holding a privileged group, with the person who owns each login.
+
+    Privileged groups are the groups the previous role sheet lists as admin groups. The owner of an admin
+    login is the master person of the login without the marker; of any other login, its own master person.
+    A login without an owner keeps a null owner name.
+    """
+    privileged = (
+        role_sheet.select(F.explode(group_array("admin_member_of", group_delimiter)).alias("group_name"))
+        .distinct()
+    )
+    held = (
+        directory.where(F.col("sam").isNotNull())
+        .select("sam", "name", "email", F.explode("groups").alias("group_name"))
+        .distinct()
+        .join(privileged, "group_name", "left_semi")
+        .withColumn("admin_login", F.col("sam").contains(F.lit(marker)))
+        .withColumn("owner_sam", F.replace(F.col("sam"), F.lit(marker), F.lit("")))
+    )
+    owners = master.select(F.col("sam").alias("owner_sam"), F.col("name").alias("owner_name")).where(
+        F.col("owner_sam").isNotNull() & F.col("owner_name").isNotNull()).distinct()
+    return left_join(held, owners, "owner_sam").select(
+        "sam", "name", "email", "group_name", "admin_login", "owner_name")

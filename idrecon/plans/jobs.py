@@ -220,6 +220,11 @@ def contractor_stale_logons(spark: SparkSession, folder: str) -> DataFrame:
     return _review(spark, folder).contractor_stale_logons
 
 
+def privileged_group_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts holding a group the role sheet lists as privileged, with the person owning each login."""
+    return _review(spark, folder).privileged_group_holders
+
+
 def people_with_multiple_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return _review(spark, folder).people_with_multiple_accounts
 

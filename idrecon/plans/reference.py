@@ -59,6 +59,7 @@ STEPS: tuple[tuple[str, str], ...] = (
     ("operators", "orphan_admins"),
     ("operators", "stale_admin_accounts"),
     ("operators", "contractor_stale_logons"),
+    ("operators", "privileged_group_holders"),
     ("operators", "people_with_multiple_accounts"),
     ("operators", "shared_mailbox_accounts"),
     ("operators", "disabled_accounts_with_groups"),

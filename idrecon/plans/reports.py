@@ -229,6 +229,12 @@ class Review:
         p = self.policy
         return A.contractor_stale_logons(self.directory, self.inputs.contractors_rows, p.as_of, p.logon_cutoff)
 
+    @cached_property
+    def privileged_group_holders(self) -> DataFrame:
+        p = self.policy
+        return A.privileged_group_holders(self.inputs.directory_rows, self.inputs.role_sheet_rows,
+                                          self.account_master, p.admin_marker, p.group_delimiter)
+
     @cached_property
     def people_with_multiple_accounts(self) -> DataFrame:
         return A.people_with_multiple_accounts(self.account_master)
