@@ -23,6 +23,7 @@ from idrecon.operators import mining as M
 from idrecon.policy import DEFAULT_POLICY, ReviewPolicy
 from idrecon.sources import conform as C
 from idrecon.sources.inputs import ReviewInputs
+from idrecon.sources.snapshots import work_root
 
 
 class Review:
@@ -33,10 +34,12 @@ class Review:
     let the scan read only the key columns.
     """
 
-    def __init__(self, inputs: ReviewInputs, master: DataFrame | None = None):
+    def __init__(self, inputs: ReviewInputs, master: DataFrame | None = None,
+                 population: DataFrame | None = None):
         self.inputs = inputs
         self.policy: ReviewPolicy = inputs.policy
         self._master = master
+        self._population = population
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, policy: ReviewPolicy = DEFAULT_POLICY) -> "Review":
@@ -140,6 +143,8 @@ class Review:
 
     @cached_property
     def review_population(self) -> DataFrame:
+        if self._population is not None:
+            return self._population
         return L.review_population(self.link_accounts, self.unmatched_people)
 
     @cached_property
@@ -316,7 +321,14 @@ class Review:
 
     @cached_property
     def review_summary_by_department(self) -> DataFrame:
-        reports = {name: getattr(self, name) for name in SUMMARISED_REPORTS}
+        # The six reports share the account links: they are materialised once in the shared checkpoint folder,
+        # so linking runs once and the master and review population derive from a compact table.
+        work_root(self.inputs.directory_rows.sparkSession)
+        links = self.link_accounts.checkpoint()
+        unmatched = self.unmatched_people.checkpoint()
+        staged = Review(self.inputs, master=L.account_master(links),
+                        population=L.review_population(links, unmatched))
+        reports = {name: getattr(staged, name) for name in SUMMARISED_REPORTS}
         return N.findings_by_department(reports, self.inputs.directory_rows)
 
 
