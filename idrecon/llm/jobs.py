@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idrecon.llm.decontaminate import leaked_passages
+from idrecon.llm.lines import remove_widespread_lines
 from idrecon.llm.mixing import mix_by_source
+from idrecon.llm.sharding import shard_by_size
 from idrecon.llm.simhash import near_duplicate_groups
+from idrecon.llm.syncmers import edited_likeness
 from idrecon.llm.token_files import token_digests
 from idrecon.llm.toxicity import learn_toxicity, toxicity
 from idrecon.llm.words import fold
@@ -52,3 +55,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of each document's ids, read back from token files that this job writes."""
     return token_digests(_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+
+
+def size_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in 16 shards of nearly equal bytes."""
+    return shard_by_size(_table(spark, folder, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without the lines that many sources share."""
+    return remove_widespread_lines(_table(spark, folder, "documents"))
+
+
+def syncmer_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and its likeness to an edited copy and to another document."""
+    return edited_likeness(_table(spark, folder, "documents"))
