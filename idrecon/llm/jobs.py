@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idrecon.llm.decontaminate import leaked_passages
+from idrecon.llm.language_model import log_likelihoods
 from idrecon.llm.lines import remove_widespread_lines
 from idrecon.llm.mixing import mix_by_source
+from idrecon.llm.quality import learn_quality, quality
 from idrecon.llm.sharding import shard_by_size
 from idrecon.llm.simhash import near_duplicate_groups
 from idrecon.llm.syncmers import edited_likeness
@@ -72,3 +74,17 @@ def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
 def syncmer_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and its likeness to an edited copy and to another document."""
     return edited_likeness(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, learned without labels, and whether a filter at one half would keep it."""
+    documents = _table(spark, folder, "documents")
+    scored = documents.select("doc_id", quality(learn_quality(documents), F.col("text")).alias("score"))
+    return scored.withColumn("keep", F.col("score") >= 0.5)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-likelihood under a model of four of five folds of the documents; the other is held out."""
+    held_out = fold(F.col("doc_id")) == 1
+    scores = log_likelihoods(_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
