@@ -26,6 +26,8 @@ from idrecon.sources.snapshots import work_root
 
 BUCKETS = 1 << 14
 SAMPLE_DOCUMENTS = 4000
+# The share of good texts on which a heuristic is expected to vote poor.
+FALSE_ALARMS = 0.001
 GOOD, POOR, ABSTAIN = 1, 0, -1
 
 _DIGITS = bytes.maketrans(b"123456789", b"000000000")
@@ -48,7 +50,7 @@ def _measures(text: str) -> list[tuple[float, float, float]]:
         (marks / max(1, len(shape) - spaces), 0.06, 0.15),  # punctuation and symbols among all signs
         (shape.count(b"A") / max(1, letters), 0.15, 0.4),  # capitals among letters
         (1 - len(set(lines)) / max(1, len(lines)), 0.1, 0.3),  # repeated lines
-        (1 - len(set(words)) / count, 0.65, 0.85),  # repeated words
+        (sum(map(str.__eq__, words, words[1:])) / count, 0.02, 0.15),  # words that repeat the one before
         (sum(not re.search(r"\w", word) for word in words) / count, 0.03, 0.15),  # words without letter or digit
         (raw.count(b"0") / max(1, len(raw)), 0.05, 0.25),  # digits
         (raw.count(b"!") / count, 0.1, 0.4),  # exclamation marks by word
@@ -65,19 +67,24 @@ def votes(text: str | None) -> list[int]:
 
 def posteriors(patterns: Mapping[tuple[int, ...], int], rounds: int = 100) -> dict[tuple[int, ...], float]:
     """The probability that a text with each vote pattern is good, with the heuristics' accuracies fitted to the
-    counts of all patterns. Votes are taken as independent given the quality."""
+    counts of all patterns.
+
+    A heuristic is described by how often it votes poor on poor texts and on good ones, where it votes at all; votes
+    are taken as independent given the quality. That good texts rarely set a heuristic off is given as strong
+    prior knowledge, else flaws that come together would be taken for the only ones.
+    """
     if not patterns:
         return {}
     table, weight = np.array(list(patterns)), np.array(list(patterns.values()), float)
-    # One heuristic that sees a flaw outweighs several that do not look for it.
-    good = np.where((table == POOR).any(axis=1), 0.1, 0.9)
+    poor, cast = table == POOR, table != ABSTAIN
+    # Heuristics look for different flaws, so to start with any flaw seen marks a text.
+    good = np.where(poor.any(axis=1), 0.02, 0.98)
+    prior = 20 * weight.sum()
     for _ in range(rounds):
         odds = np.log((weight @ good + 1) / (weight @ (1 - good) + 1)) * np.ones(len(table))
-        for vote in (GOOD, POOR, ABSTAIN):
-            cast = table == vote
-            if_good = ((weight * good) @ cast + 0.5) / (weight @ good + 1.5)
-            if_poor = ((weight * (1 - good)) @ cast + 0.5) / (weight @ (1 - good) + 1.5)
-            odds += cast @ np.log(if_good / if_poor)
+        alarm = ((weight * good) @ poor + FALSE_ALARMS * prior) / ((weight * good) @ cast + prior)
+        hit = ((weight * (1 - good)) @ poor + 0.5) / ((weight * (1 - good)) @ cast + 1)
+        odds += poor @ np.log(alarm / hit) + (cast & ~poor) @ np.log((1 - alarm) / (1 - hit))
         good = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
     return {tuple(map(int, row)): float(p) for row, p in zip(table, good, strict=True)}
 
