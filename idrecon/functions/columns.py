@@ -155,7 +155,7 @@ def contains_any_sql(c: str, patterns: Iterable[str]) -> str:
     ps = sorted(set(patterns))
     if not ps:
         return "false"
-    return "coalesce(" + " OR ".join(f"contains({c}, {sql_string(p)})" for p in ps) + ", false)"
+    return f"coalesce(exists(array({', '.join(map(sql_string, ps))}), p -> contains({c}, p)), false)"
 
 
 def contains_any(c: str, patterns: Iterable[str], lower: bool = False) -> Column:

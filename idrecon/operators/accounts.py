@@ -2,8 +2,8 @@
 
 Exclusion patterns are literal, unanchored substrings read from the configuration table: ``login`` patterns
 mark logins that are not personal accounts, ``admin_name`` patterns mark admin accounts whose person name is
-a service. Pattern lists are configuration of bounded size; they are turned into one literal expression that
-runs inside generated code instead of a join.
+a service. Pattern lists are configuration; they become one literal array that every row is tested against,
+instead of a join.
 """
 
 from __future__ import annotations
@@ -16,22 +16,13 @@ from pyspark.sql import functions as F
 from idrecon.functions.columns import before_cutoff, contains_any, days_since, group_array
 from idrecon.operators.joins import having_key, lacking_key, left_join
 
-# Largest pattern list accepted as configuration; beyond it the list is data and should be joined.
-MAX_PATTERNS = 10_000
-
 ACCOUNT_REPORT = ["name", "sam", "display_name", "email", "title", "member_of"]
 ADMIN = ["admin_sam", "sam", "admin_name", "admin_email", "admin_member_of"]
 
 
 def patterns_for(patterns: DataFrame, scope: str) -> list[str]:
-    """The patterns of one scope, checked to be of configuration size before they reach the driver."""
-    rows = (
-        patterns.where(F.col("scope") == scope).select("pattern").distinct()
-        .limit(MAX_PATTERNS + 1).collect()
-    )
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} exclusion patterns for scope {scope!r}")
-    return sorted(r.pattern for r in rows)
+    """The patterns of one scope. They are configuration kept by hand, so the list does not grow with the data."""
+    return sorted(r.pattern for r in patterns.where(F.col("scope") == scope).select("pattern").distinct().collect())
 
 
 def contractor_accounts(directory: DataFrame, contractors: DataFrame) -> DataFrame:

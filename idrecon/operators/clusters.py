@@ -22,9 +22,6 @@ from idrecon.sources.snapshots import work_root
 # Account nodes sort before key nodes, so the smallest node of a component is its smallest login.
 ACCOUNT, MAILBOX, NAME = "0", "1e", "1n"
 
-# Rounds after which the propagation is considered stuck; it then fails instead of returning partial labels.
-MAX_ROUNDS = 200
-
 
 def identity_edges(directory: DataFrame, marker: str = "a-") -> DataFrame:
     """Undirected edges (a, b) of the identity graph over distinct logins, as node ids."""
@@ -44,18 +41,18 @@ def identity_edges(directory: DataFrame, marker: str = "a-") -> DataFrame:
     return by_mailbox.unionByName(by_name).unionByName(owned).unionByName(itself)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
 
-    ``edges`` has string columns ``a`` and ``b``; every node must appear in some edge (a self-edge for an
-    isolated node).
+    ``edges`` has columns ``a`` and ``b`` of one sortable type; every node must appear in some edge (a self-edge
+    for an isolated node). Labels only ever get smaller, so the rounds come to an end.
     """
     work_root(edges.sparkSession)  # checkpoints go to the shared checkpoint folder
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.distinct().checkpoint()
     labels = both.groupBy("a").agg(F.min("b").alias("label")).select(
         F.col("a").alias("node"), F.least("a", "label").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # Smallest label among the node and its neighbours.
         offered = both.join(labels.withColumnRenamed("node", "a"), "a", "inner").select(
             F.col("b").alias("node"), "label")
@@ -68,7 +65,6 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
 
 
 def identity_clusters(directory: DataFrame, marker: str = "a-") -> DataFrame:

@@ -25,6 +25,7 @@ from idrecon.operators.closeout import next_baseline
 from idrecon.plans.reports import Review
 from idrecon.policy import DEFAULT_POLICY, ReviewPolicy
 from idrecon.sources import snapshots as S
+from idrecon.sources.conform import rejected_directory_rows
 from idrecon.sources.inputs import INPUT_TABLES, ReviewInputs, check_raw, table_path
 
 PHASE_ONE_REPORTS = (
@@ -131,6 +132,7 @@ def _conformed_inputs(run: ReviewRun, tables: tuple[str, ...], policy: ReviewPol
         "exclusion_patterns": lambda: raw.exclusion_patterns,
     }
     steps = {f"conformed_{t}": builders[t] for t in tables}
+    steps["rejected_directory_rows"] = lambda: rejected_directory_rows(raw.directory_raw)
     for t in tables:
         check_raw(spark, run.input_folder, t)
     _run_steps(run, "conformed", steps, on_step)

@@ -64,12 +64,16 @@ def _directory_rows(raw: DataFrame) -> DataFrame:
 
 
 def conform_directory(raw: DataFrame, group_delimiter: str = ",", distinct: bool = True) -> DataFrame:
-    """Directory export: echoed headers dropped, one row per distinct raw row, flags, timestamps and group
-    lists parsed. ``sam`` keeps its case; unreadable timestamps become null. ``distinct`` as in
-    :func:`conform_roster`."""
+    """Directory export: echoed headers dropped, one row per login, flags, timestamps and group lists parsed.
+    ``sam`` keeps its case; unreadable timestamps become null. ``distinct`` as in :func:`conform_roster`.
+
+    Rows with equal logins are copies of each other. Telling them by the login alone lets each report read and
+    shuffle only the columns that it uses.
+    """
     r = _directory_rows(raw)
     r = r.where(F.col("sam_account_name").isNull() | (F.col("sam_account_name") != ECHOED_HEADER_LOGIN))
-    r = _once(r, distinct)
+    if distinct:
+        r = r.dropDuplicates(["sam_account_name"])
     return r.selectExpr(
         "sam_account_name AS sam",
         f"{person_name_sql('given_name', 'surname')} AS name",

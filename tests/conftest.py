@@ -26,6 +26,11 @@ def spark():
         .appName("idrecon-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        # Spark keeps the plans of finished queries; over hundreds of tests they would fill the heap.
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.ui.retainedExecutions", "1")
+        .config("spark.ui.retainedJobs", "1")
+        .config("spark.ui.retainedStages", "1")
     )
     session = builder.getOrCreate()
     # Tests set their own checkpoint folder only where the session has none.

@@ -88,3 +88,11 @@ def test_cut_off_is_strict_and_days_are_calendar_days(spark):
                      C.days_since("t", dt.date(2026, 7, 1)).alias("days")).collect()
     assert [(r.stale, r.days) for r in rows] == [(True, 46), (False, 45)]
     assert one(spark, C.days_since(F.lit(None).cast("timestamp_ntz"), dt.date(2026, 7, 1)), "x") is None
+
+
+def test_long_pattern_lists_are_tested_whole(spark):
+    from idrecon.functions.columns import contains_any
+
+    df = spark.createDataFrame([("x-p19999-y",), ("plain",), (None,)], "t string")
+    rows = df.select(contains_any("t", [f"p{i}-" for i in range(20_000)])).collect()
+    assert [r[0] for r in rows] == [True, False, False]

@@ -75,3 +75,28 @@ def test_ordered_report_puts_nulls_last_and_breaks_ties(spark, scratch):
     for part in sorted(glob.glob(os.path.join(path, "part-*"))):
         rows += [tuple(r) for r in CSV.read_csv_report(spark, part, ["k", "v"]).collect()]
     assert rows == [("a", "1"), ("a", "9"), ("b", "2"), (None, "1")]
+
+
+def test_quoted_line_breaks_stay_whole_in_folders_with_spaces(spark, scratch):
+    folder = os.path.join(scratch, "sp dir")
+    os.makedirs(folder)
+    write(folder, "breaks.csv", b'first_name,last_name\n"Ann\nMarie",Lee\nBo,Chan\n')
+    write(folder, "plain file.csv", b"first_name,last_name\nCy,Dow\n")
+    write(folder, "legacy.csv", 'first_name,last_name\n"José\nLuis",Paz\n'.encode("cp1252"))
+    want = [("Ann\nMarie", "Lee"), ("Bo", "Chan"), ("Cy", "Dow"), ("José\nLuis", "Paz")]
+    assert sorted(map(tuple, CSV.csv_scan_mixed_encoding(spark, folder).collect())) == want
+    files = [os.path.join(folder, name) for name in ("breaks.csv", "plain file.csv")]
+    assert sorted(map(tuple, CSV.csv_scan(spark, files).collect())) == want[:3]
+
+
+def test_preamble_reader_keeps_quoted_line_breaks_and_later_blocks(spark, scratch):
+    header = ",".join(DIRECTORY_RAW.fieldNames())
+    rest = "," * 18
+    write(scratch, "breaks.csv", f'#TYPE A\n{header}\n"one\ntwo",True{rest}\n'.encode())
+    write(scratch, "large.csv", (f"#TYPE A\n{header}\n" + "".join(f"login{i},True{rest}\n" for i in range(3000))).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = CSV.csv_scan_preamble(spark, scratch, DIRECTORY_RAW).select("sam_account_name").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r[0] for r in rows) == sorted(["one\ntwo", *(f"login{i}" for i in range(3000))])
