@@ -70,8 +70,10 @@ def fit(examples: Iterable[tuple[str, int]], epochs: int = 5, batch: int = 64, r
     """
     rows = [(*np.unique(gram_buckets(text), return_counts=True), int(label)) for text, label in examples]
     rows = [(ids, (gain * n / n.sum()).astype(np.float32), label) for ids, n, label in rows if ids.size]
-    random = np.random.default_rng(seed)
     buckets = 1 << BUCKET_BITS
+    if not rows:
+        return ToxicityModel(np.zeros(buckets, np.float32), 0.0)
+    random = np.random.default_rng(seed)
     state = {
         "embedding": random.normal(0, 0.1, (buckets, DIMENSIONS)).astype(np.float32),
         "softmax": random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32),
