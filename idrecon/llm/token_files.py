@@ -11,6 +11,7 @@ Missing texts are encoded as empty ones, so they hold the end token only. Docume
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -21,52 +22,63 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idrecon.llm.range_coder import decode, encode
+from idrecon.llm.range_coder import IDS, decode, encode
 from idrecon.llm.words import whole_text
 from idrecon.sources.snapshots import work_root
 
 # A bundle is closed at the first document that brings it to so many ids.
 BUNDLE_IDS = 1 << 21
 # Known pieces of text that a task keeps with their ids.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 1_000_000
 
 
-class _Apart(Exception):
-    """A piece of text whose ids depend on its neighbours."""
+# A word with the white space before it, or white space that ends a text.
+_PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
-class PieceEncoder(dict):
-    """Encodes texts piece by piece, each from one space to the next, and keeps the ids of pieces it has seen.
+class PieceEncoder:
+    """Encodes texts piece by piece, each a word with the white space before it, and keeps the ids of pieces it has
+    seen.
 
-    Byte-level BPE never joins what a single space between two other characters separates. Texts with white space
-    beside such a space are encoded whole.
+    Byte-level BPE never joins a word with white space after it, so a text's ids are those of its pieces. The unseen
+    pieces of a text are encoded in one call and told apart by the number of bytes that each id stands for.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise _Apart
-        if len(self) >= KNOWN_PIECES:
-            self.clear()
-        ids = self[piece] = self.encode(" " + piece)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.widths = np.zeros(IDS, np.int64)
+        self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        for token_id, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.widths[token_id] = len(token.content.encode())
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2")
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode unseen pieces that all are words after white space, so that they can follow each other."""
+        ids = self.encode("".join(pieces))
+        ends = np.cumsum([len(piece.encode()) for piece in pieces])
+        cuts = [0, *(2 * np.searchsorted(np.cumsum(self.widths[ids]), ends, "right")).tolist()]
+        coded = ids.tobytes()
+        self.known.update(zip(pieces, map(coded.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian 16-bit numbers."""
-        first, _, rest = text.partition(" ")
-        if not rest or first[-1:].isspace() or not first:
-            return self.encode(text)
-        try:
-            return self.encode(first) + b"".join(map(self.__getitem__, rest.split(" ")))
-        except _Apart:
-            return self.encode(text)
+        pieces = _PIECE.findall(text)
+        if len(self.known) >= KNOWN_PIECES:
+            self.known.clear()
+        # Only the first piece can lack white space, and only the last one can lack a word.
+        for piece in (*pieces[:1], *pieces[-1:]):
+            if piece not in self.known:
+                self.known[piece] = self.encode(piece).tobytes()
+        unseen = set(pieces).difference(self.known)
+        if unseen:
+            self.learn(list(unseen))
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int = 0) -> None:

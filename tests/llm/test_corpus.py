@@ -153,6 +153,15 @@ def test_token_files_hold_the_tokenizer_s_ids(documents, nothing, rows):
     assert token_files.token_digests(nothing, path).count() == 0
 
 
+def test_pieces_give_the_ids_of_the_whole_text():
+    encoder, draw = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), random.Random(5)
+    parts = ["a", "Bé", "1", ".", "'s", " ", "  ", "\n", "\t", "\r", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", "\u3000", "\u200b", "中",
+             "😀", "<|endoftext|>", "\x00"]
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randrange(10)))
+        assert encoder.ids(text) == encoder.encode(text).tobytes(), repr(text)
+
+
 def test_quality_tells_junk_without_labels():
     good = [prose(i, 100) for i in range(80)]
     poor = ["!!! ".join(prose(i, 60).upper().split()) for i in range(10)] + ["spam " * 90 for _ in range(6)]
