@@ -92,6 +92,16 @@ def stale_admin_accounts(directory: DataFrame, admin_name_patterns: list[str], a
     )
 
 
+def orphan_admin_activity(directory: DataFrame, admin_name_patterns: list[str], master: DataFrame, as_of: dt.date,
+                          cutoff: dt.date, marker: str = "a-") -> DataFrame:
+    """Orphan admin accounts used since the cut-off: the riskiest ones. ``sam`` is the missing owner's login."""
+    used = _admin_rows(directory, admin_name_patterns, marker).where(~before_cutoff("last_logon", cutoff))
+    return lacking_key(used, master, "sam").select(
+        "admin_sam", "sam", "name", "admin_member_of", "enabled", "last_logon",
+        days_since("last_logon", as_of).alias("days_since_logon"),
+    )
+
+
 def contractor_stale_logons(directory: DataFrame, contractors: DataFrame, as_of: dt.date,
                             cutoff: dt.date) -> DataFrame:
     """Contractor accounts never used, or not used since before the cut-off."""

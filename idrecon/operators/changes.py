@@ -105,3 +105,28 @@ def removed_entitlements(current: DataFrame, role_sheet: DataFrame, population:
     held_before = having_key(baseline_entitlements(role_sheet), population, "name")
     removed = lacking_key(held_before, current, ["name", "group_name"])
     return removed.select("name", "email", "user_name", "title", "group_name").distinct()
+
+
+def entitlement_changes_by_department(added: DataFrame, current: DataFrame, role_sheet: DataFrame,
+                                      population: DataFrame, directory: DataFrame) -> DataFrame:
+    """How many people gained or lost each group per department, and how many could have gained it.
+
+    A gain counts in the departments of the person's accounts, a loss in the department the role sheet gave.
+    People are distinct names; those new to the role sheet could not gain a group since the last review.
+    """
+    departments = directory.select("sam", "department").where(F.col("sam").isNotNull()).distinct()
+    gained = added.join(departments, "sam").select("department", "group_name", "name", F.lit(True).alias("gain"))
+    listed = role_sheet.select("name", "department", F.explode("groups").alias("group_name"))
+    lost = lacking_key(having_key(listed, population, "name"), current, ["name", "group_name"]).select(
+        "department", "group_name", "name", F.lit(False).alias("gain"))
+    counts = (
+        gained.unionByName(lost).where(F.col("name").isNotNull()).distinct()
+        .groupBy("department", "group_name")
+        .agg(F.count_if("gain").alias("added"), F.count_if(~F.col("gain")).alias("removed"))
+    )
+    people = (
+        having_key(population, role_sheet, "name").join(departments, "sam").select("department", "name").distinct()
+        .groupBy(F.col("department").alias("of_department")).agg(F.count("*").alias("people"))
+    )
+    return counts.join(people, F.col("department").eqNullSafe(F.col("of_department")), "left").select(
+        "department", "group_name", "added", "removed", F.coalesce("people", F.lit(0)).cast("long").alias("people"))

@@ -64,10 +64,10 @@ def left_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
 
 def mark(df: DataFrame, other: DataFrame, keys: Keys, flag: str, *, other_keys: Keys | None = None) -> DataFrame:
     """Add boolean ``flag``: whether the row's non-null key occurs in ``other``. Repeated keys in ``other``
-    never multiply rows."""
+    never multiply rows. A plain left join stays balanced here, as no key is hot among distinct keys."""
     ks = _keys(keys)
     marker = key_set(other, ks, source=other_keys).withColumn(flag, F.lit(True))
-    out = left_join(df, marker, ks)
+    out = df.join(marker, ks, "left")
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

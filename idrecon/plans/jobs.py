@@ -9,6 +9,8 @@ shared work area and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from idrecon.plans import review as phases
@@ -22,6 +24,15 @@ def _review(spark: SparkSession, folder: str) -> Review:
     return Review.from_folder(spark, folder)
 
 
+def _report(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """A job that returns the report ``name`` of :class:`Review` without writing it."""
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return getattr(_review(spark, folder), name)
+
+    job.__name__ = job.__qualname__ = name
+    return job
+
+
 def _ingested(spark: SparkSession, df: DataFrame, folder: str, table: str) -> DataFrame:
     check_raw(spark, folder, table)
     return _written(spark, df, folder, table, (table,))
@@ -42,6 +53,7 @@ def ingest_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_directory_export(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed directory accounts, written as a new table; its quarantine is written beside it."""
+    check_raw(spark, folder, "directory_accounts")
     r = _review(spark, folder)
     _written(spark, r.rejected_directory_rows, folder, "rejected_directory_rows", ("directory_accounts",))
     return _ingested(spark, r.directory, folder, "directory_accounts")
@@ -71,50 +83,20 @@ def ingest_review_decisions(spark: SparkSession, folder: str) -> DataFrame:
 
 # Key normalisation ----------------------------------------------------------------------------------------
 
-def normalize_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw email text of all inputs with its comparison key."""
-    return _review(spark, folder).normalize_key
-
-
-def full_name(spark: SparkSession, folder: str) -> DataFrame:
-    """Comparison name of each roster (first, last) pair."""
-    return _review(spark, folder).full_name
-
-
-def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw directory timestamp text with its lenient parse."""
-    return _review(spark, folder).parse_timestamp
-
-
-def null_sentinels(spark: SparkSession, folder: str) -> DataFrame:
-    """Directory login and email keys with placeholder text as null."""
-    return _review(spark, folder).null_sentinels
+normalize_key = _report("normalize_key")
+full_name = _report("full_name")
+parse_timestamp = _report("parse_timestamp")
+null_sentinels = _report("null_sentinels")
 
 
 # Linking --------------------------------------------------------------------------------------------------
 
-def names_not_in_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).names_not_in_baseline
-
-
-def unmatched_people(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).unmatched_people
-
-
-def recover_emails(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).recover_emails
-
-
-def resolve_roster(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).resolve_roster
-
-
-def unresolved_people(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).unresolved_people
-
-
-def link_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).link_accounts
+names_not_in_baseline = _report("names_not_in_baseline")
+unmatched_people = _report("unmatched_people")
+recover_emails = _report("recover_emails")
+resolve_roster = _report("resolve_roster")
+unresolved_people = _report("unresolved_people")
+link_accounts = _report("link_accounts")
 
 
 def account_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,127 +106,66 @@ def account_master(spark: SparkSession, folder: str) -> DataFrame:
                     ("roster", "directory_accounts", "role_sheet"))
 
 
-def people_without_account(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).people_without_account
-
-
-def backfill_logins(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).backfill_logins
-
-
-def review_queue(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).review_queue
-
-
-def review_population(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).review_population
-
-
-def unowned_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).unowned_accounts
+people_without_account = _report("people_without_account")
+backfill_logins = _report("backfill_logins")
+review_queue = _report("review_queue")
+review_population = _report("review_population")
+unowned_accounts = _report("unowned_accounts")
 
 
 # Changes --------------------------------------------------------------------------------------------------
 
-def new_hires(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).new_hires
-
-
-def unknown_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).unknown_titles
-
-
-def title_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).title_changes
-
-
-def entitlements(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).entitlements
-
-
-def retained_entitlements(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).retained_entitlements
-
-
-def added_entitlements(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).added_entitlements
-
-
-def removed_entitlements(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).removed_entitlements
-
-
-def person_title_differences(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).person_title_differences
-
-
-def membership_flag(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).membership_flag
+new_hires = _report("new_hires")
+unknown_titles = _report("unknown_titles")
+title_changes = _report("title_changes")
+entitlements = _report("entitlements")
+retained_entitlements = _report("retained_entitlements")
+added_entitlements = _report("added_entitlements")
+removed_entitlements = _report("removed_entitlements")
+person_title_differences = _report("person_title_differences")
+membership_flag = _report("membership_flag")
 
 
 # Accounts -------------------------------------------------------------------------------------------------
 
-def contractor_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).contractor_accounts
-
-
-def contractors_without_account(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).contractors_without_account
-
-
-def exclude_service_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).exclude_service_accounts
-
-
-def orphan_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).orphan_accounts
-
-
-def admin_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).admin_accounts
-
-
-def admin_owners(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).admin_owners
-
-
-def orphan_admins(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).orphan_admins
-
-
-def stale_admin_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).stale_admin_accounts
-
-
-def contractor_stale_logons(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).contractor_stale_logons
-
-
-def privileged_group_holders(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts holding a group the role sheet lists as privileged, with the person owning each login."""
-    return _review(spark, folder).privileged_group_holders
-
-
-def people_with_multiple_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).people_with_multiple_accounts
-
-
-def shared_mailbox_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).shared_mailbox_accounts
+contractor_accounts = _report("contractor_accounts")
+contractors_without_account = _report("contractors_without_account")
+exclude_service_accounts = _report("exclude_service_accounts")
+orphan_accounts = _report("orphan_accounts")
+admin_accounts = _report("admin_accounts")
+admin_owners = _report("admin_owners")
+orphan_admins = _report("orphan_admins")
+stale_admin_accounts = _report("stale_admin_accounts")
+contractor_stale_logons = _report("contractor_stale_logons")
+privileged_group_holders = _report("privileged_group_holders")
+people_with_multiple_accounts = _report("people_with_multiple_accounts")
+shared_mailbox_accounts = _report("shared_mailbox_accounts")
+disabled_accounts_with_groups = _report("disabled_accounts_with_groups")
+
+
+orphan_admin_activity = _report("orphan_admin_activity")
+entitlement_changes_by_department = _report("entitlement_changes_by_department")
+suggest_accounts_for_queue = _report("suggest_accounts_for_queue")
+hygiene_reports_with_unused_accounts = _report("hygiene_reports_with_unused_accounts")
+
+
+def leavers_with_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Enabled logins of people who have left, written as a new table."""
+    return _written(spark, _review(spark, folder).leavers_with_access, folder, "leavers_with_access",
+                    ("roster", "directory_accounts", "role_sheet"))
 
 
-def disabled_accounts_with_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).disabled_accounts_with_groups
+def supervisor_access_certification(spark: SparkSession, folder: str) -> DataFrame:
+    """The access each supervisor must confirm, written as a new table."""
+    return _written(spark, _review(spark, folder).supervisor_access_certification, folder,
+                    "supervisor_access_certification",
+                    ("roster", "directory_accounts", "role_sheet", "exclusion_patterns"))
 
 
 # Closing the review ---------------------------------------------------------------------------------------
 
-def reviewed_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).reviewed_accounts
-
-
-def reviewed_not_found(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).reviewed_not_found
+reviewed_accounts = _report("reviewed_accounts")
+reviewed_not_found = _report("reviewed_not_found")
 
 
 def upsert_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,8 +175,7 @@ def upsert_master(spark: SparkSession, folder: str) -> DataFrame:
                     ("roster", "directory_accounts", "role_sheet", "review_decisions"))
 
 
-def next_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).next_baseline
+next_baseline = _report("next_baseline")
 
 
 def next_period_role_sheet(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,65 +187,24 @@ def next_period_role_sheet(spark: SparkSession, folder: str) -> DataFrame:
 
 # Hygiene --------------------------------------------------------------------------------------------------
 
-def active_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).active_accounts
-
-
-def password_not_required(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).password_not_required
-
-
-def stale_logons(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).stale_logons
-
-
-def stale_passwords(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).stale_passwords
-
-
-def password_never_expires(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).password_never_expires
-
-
-def account_hygiene_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).account_hygiene_flags
+active_accounts = _report("active_accounts")
+password_not_required = _report("password_not_required")
+stale_logons = _report("stale_logons")
+stale_passwords = _report("stale_passwords")
+password_never_expires = _report("password_never_expires")
+account_hygiene_flags = _report("account_hygiene_flags")
 
 
 # Aggregates -----------------------------------------------------------------------------------------------
 
-def roster_namesakes(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).roster_namesakes
-
-
-def group_membership_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).group_membership_counts
-
-
-def approx_group_membership_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).approx_group_membership_counts
-
-
-def rare_entitlements_for_title(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).rare_entitlements_for_title
-
-
-def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Directory logins grouped into identities through shared mailboxes, names and admin ownership."""
-    return _review(spark, folder).identity_clusters
-
-
-def role_mining(spark: SparkSession, folder: str) -> DataFrame:
-    """Bundles of groups held together by many enabled accounts: candidate roles."""
-    return _review(spark, folder).role_mining
-
-
-def predict_role(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggested review roles for current people missing from the previous role sheet."""
-    return _review(spark, folder).predict_role
-
-
-def review_summary_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    return _review(spark, folder).review_summary_by_department
+roster_namesakes = _report("roster_namesakes")
+group_membership_counts = _report("group_membership_counts")
+approx_group_membership_counts = _report("approx_group_membership_counts")
+rare_entitlements_for_title = _report("rare_entitlements_for_title")
+identity_clusters = _report("identity_clusters")
+role_mining = _report("role_mining")
+predict_role = _report("predict_role")
+review_summary_by_department = _report("review_summary_by_department")
 
 
 # Whole review phases --------------------------------------------------------------------------------------

@@ -74,6 +74,12 @@ STEPS: tuple[tuple[str, str], ...] = (
     ("operators", "stale_passwords"),
     ("operators", "password_never_expires"),
     ("operators", "account_hygiene_flags"),
+    ("operators", "orphan_admin_activity"),
+    ("operators", "hygiene_reports_with_unused_accounts"),
+    ("operators", "entitlement_changes_by_department"),
+    ("operators", "leavers_with_access"),
+    ("operators", "supervisor_access_certification"),
+    ("operators", "suggest_accounts_for_queue"),
     ("operators", "roster_namesakes"),
     ("operators", "group_membership_counts"),
     ("operators", "rare_entitlements_for_title"),

@@ -20,6 +20,7 @@ from idrecon.operators import hygiene as H
 from idrecon.functions import keys as K
 from idrecon.operators import linking as L
 from idrecon.operators import mining as M
+from idrecon.operators import people as P
 from idrecon.policy import DEFAULT_POLICY, ReviewPolicy
 from idrecon.sources import conform as C
 from idrecon.sources.inputs import ReviewInputs
@@ -35,16 +36,29 @@ class Review:
     """
 
     def __init__(self, inputs: ReviewInputs, master: DataFrame | None = None,
-                 population: DataFrame | None = None):
+                 unmatched: DataFrame | None = None, resolved: DataFrame | None = None):
+        """``master``, ``unmatched`` (people) and ``resolved`` (roster) are stored results to build on."""
         self.inputs = inputs
         self.policy: ReviewPolicy = inputs.policy
         self._master = master
-        self._population = population
+        self._unmatched = unmatched
+        self._resolved = resolved
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, policy: ReviewPolicy = DEFAULT_POLICY) -> "Review":
         return cls(ReviewInputs.from_folder(spark, folder, policy))
 
+    def with_people_stored(self) -> "Review":
+        """The same review with its two people tables checkpointed, for reports that read them several times.
+
+        They hold names and emails only. The account links are left as a plan, so that filters on names still
+        reach the people before the join with accounts, which keeps a hot mailbox's accounts out of it.
+        """
+        work_root(self.inputs.directory_rows.sparkSession)
+        unmatched = self.unmatched_people.checkpoint()
+        resolved = Review(self.inputs, unmatched=unmatched).resolve_roster.checkpoint()
+        return Review(self.inputs, self._master, unmatched, resolved)
+
     # Conformed inputs -------------------------------------------------------------------------------------
 
     @property
@@ -105,6 +119,8 @@ class Review:
 
     @cached_property
     def unmatched_people(self) -> DataFrame:
+        if self._unmatched is not None:
+            return self._unmatched
         return L.unmatched_people(self.inputs.roster_rows, self.inputs.directory_rows)
 
     @cached_property
@@ -113,6 +129,8 @@ class Review:
 
     @cached_property
     def resolve_roster(self) -> DataFrame:
+        if self._resolved is not None:
+            return self._resolved
         return L.resolve_roster(self.inputs.roster_rows, self.recover_emails)
 
     @cached_property
@@ -143,8 +161,6 @@ class Review:
 
     @cached_property
     def review_population(self) -> DataFrame:
-        if self._population is not None:
-            return self._population
         return L.review_population(self.link_accounts, self.unmatched_people)
 
     @cached_property
@@ -193,6 +209,13 @@ class Review:
     def removed_entitlements(self) -> DataFrame:
         return G.removed_entitlements(self.entitlements, self.inputs.role_sheet_rows, self.review_population)
 
+    @cached_property
+    def entitlement_changes_by_department(self) -> DataFrame:
+        """People who gained or lost each group, per department."""
+        i, staged = self.inputs, self.with_people_stored()
+        return G.entitlement_changes_by_department(staged.added_entitlements, staged.entitlements, i.role_sheet_rows,
+                                                   staged.review_population, i.directory_rows)
+
     # Accounts ---------------------------------------------------------------------------------------------
 
     @cached_property
@@ -229,6 +252,32 @@ class Review:
         return A.stale_admin_accounts(self.directory, self.admin_name_patterns, p.as_of, p.logon_cutoff,
                                       p.admin_marker)
 
+    @cached_property
+    def orphan_admin_activity(self) -> DataFrame:
+        p = self.policy
+        return A.orphan_admin_activity(self.directory, self.admin_name_patterns, self.account_master, p.as_of,
+                                       p.logon_cutoff, p.admin_marker)
+
+    @cached_property
+    def leavers_with_access(self) -> DataFrame:
+        """Enabled logins of people who have left since the previous role sheet."""
+        i = self.inputs
+        return P.leavers_with_access(i.role_sheet_rows, i.roster_rows, self.resolve_roster, self.account_master,
+                                     i.directory_rows, self.policy.admin_marker)
+
+    @cached_property
+    def supervisor_access_certification(self) -> DataFrame:
+        """The access each supervisor must confirm for their direct reports."""
+        i = self.inputs
+        return P.supervisor_access_certification(i.roster_rows, self.account_master, self.admin_owners,
+                                                 i.directory_rows, i.role_sheet_rows, self.policy.group_delimiter)
+
+    @cached_property
+    def suggest_accounts_for_queue(self) -> DataFrame:
+        """Accounts that may belong to queued people who have none."""
+        return P.suggest_accounts(self.review_queue, self.inputs.directory_rows, self.account_master,
+                                  self.policy.admin_marker)
+
     @cached_property
     def contractor_stale_logons(self) -> DataFrame:
         p = self.policy
@@ -278,7 +327,7 @@ class Review:
 
     @cached_property
     def active_accounts(self) -> DataFrame:
-        return H.active_accounts(self.directory, self.account_master)
+        return H.active_accounts(self.directory, self.account_master, self.policy.include_unused_accounts)
 
     @cached_property
     def password_not_required(self) -> DataFrame:
@@ -296,6 +345,12 @@ class Review:
     def password_never_expires(self) -> DataFrame:
         return H.password_never_expires(self.active_accounts, self.account_master, self.policy)
 
+    @cached_property
+    def hygiene_reports_with_unused_accounts(self) -> DataFrame:
+        """The logon and password findings, accounts that never logged on included."""
+        everyone = H.active_accounts(self.directory, self.account_master, include_unused=True)
+        return H.hygiene_findings(everyone, self.account_master, self.policy)
+
     @cached_property
     def account_hygiene_flags(self) -> DataFrame:
         return H.account_hygiene_flags(self.directory, self.account_master, self.policy)
@@ -321,13 +376,7 @@ class Review:
 
     @cached_property
     def review_summary_by_department(self) -> DataFrame:
-        # The six reports share the account links: they are materialised once in the shared checkpoint folder,
-        # so linking runs once and the master and review population derive from a compact table.
-        work_root(self.inputs.directory_rows.sparkSession)
-        links = self.link_accounts.checkpoint()
-        unmatched = self.unmatched_people.checkpoint()
-        staged = Review(self.inputs, master=L.account_master(links),
-                        population=L.review_population(links, unmatched))
+        staged = self.with_people_stored()
         reports = {name: getattr(staged, name) for name in SUMMARISED_REPORTS}
         return N.findings_by_department(reports, self.inputs.directory_rows)
 

@@ -145,9 +145,15 @@ def run_review(spark: SparkSession, input_folder: str, root: str, run_id: str,
     """Phase one: conform inputs and write the ten phase-one reports. Returns (report, row_count)."""
     run = ReviewRun(spark, root, run_id, input_folder)
     review = Review(_conformed_inputs(run, PHASE_ONE_INPUTS, policy, on_step))
+    # Who is unmatched and which email each person has are found once; both tables hold names and emails only.
+    _run_steps(run, "people", {"unmatched_people": lambda: review.unmatched_people}, on_step)
+    review = Review(review.inputs, unmatched=run.read("people", "unmatched_people"))
+    _run_steps(run, "people", {"resolve_roster": lambda: review.resolve_roster}, on_step)
+    people = {"unmatched": review.unmatched_people, "resolved": run.read("people", "resolve_roster")}
+    review = Review(review.inputs, **people)
     # The master is written first and read back, so every report that joins it shares one copy.
     _run_steps(run, "reports", {"account_master": lambda: review.account_master}, on_step)
-    review = Review(review.inputs, master=run.read("reports", "account_master"))
+    review = Review(review.inputs, run.read("reports", "account_master"), **people)
     steps = {name: (lambda n=name: getattr(review, n)) for name in PHASE_ONE_REPORTS if name != "account_master"}
     _run_steps(run, "reports", steps, on_step)
     return run.counts(PHASE_ONE_REPORTS)

@@ -18,6 +18,7 @@ class ReviewPolicy:
     domain: corporate mail domain; only recovered emails ending in ``@domain`` are kept.
     admin_marker: text that marks an admin login; the owner's login is the admin login with it removed.
     stale_logon_days, stale_password_days: a timestamp strictly before midnight of ``as_of - N days`` is stale.
+    include_unused_accounts: the logon and password reports also cover accounts that never logged on.
     group_delimiter: separator of group lists in ``member_of`` / ``ad_groups`` (split on every occurrence).
     rare_min_peers, rare_max_share: a title needs this many peer accounts before a group held by fewer than
     this share of them counts as rare.
@@ -28,6 +29,7 @@ class ReviewPolicy:
     admin_marker: str = "a-"
     stale_logon_days: int = 45
     stale_password_days: int = 225
+    include_unused_accounts: bool = False
     group_delimiter: str = ","
     rare_min_peers: int = 20
     rare_max_share: float = 0.05
