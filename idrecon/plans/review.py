@@ -25,6 +25,7 @@ from idrecon.operators.closeout import next_baseline
 from idrecon.plans.reports import Review
 from idrecon.policy import DEFAULT_POLICY, ReviewPolicy
 from idrecon.sources import snapshots as S
+from idrecon.sources.csv import write_csv_report
 from idrecon.sources.conform import rejected_directory_rows
 from idrecon.sources.inputs import INPUT_TABLES, ReviewInputs, check_raw, table_path
 
@@ -37,6 +38,7 @@ PHASE_TWO_REPORTS = (
     "password_never_expires",
 )
 PHASE_ONE_INPUTS = ("roster", "directory_accounts", "role_sheet", "contractors", "exclusion_patterns")
+PHASE_TWO_INPUTS = ("roster", "directory_accounts", "review_decisions")
 
 COUNTS_SCHEMA = StructType([StructField("report", StringType(), False), StructField("row_count", LongType(), False)])
 
@@ -118,11 +120,11 @@ def _run_steps(run: ReviewRun, kind: str, steps: dict[str, Callable[[], DataFram
             raise
 
 
-def _conformed_inputs(run: ReviewRun, tables: tuple[str, ...], policy: ReviewPolicy,
-                      on_step: StepCallback | None) -> ReviewInputs:
+def _conformed_inputs(run: ReviewRun, tables: tuple[str, ...], policy: ReviewPolicy, on_step: StepCallback | None,
+                      given: dict[str, DataFrame] | None) -> ReviewInputs:
     """Conform the raw inputs once into the run folder and read them back for every report."""
-    spark = run.spark
-    raw = ReviewInputs(policy=policy, spark=spark, folder=run.input_folder)
+    spark, given = run.spark, given or {}
+    raw = ReviewInputs(given, policy=policy, spark=spark, folder=run.input_folder)
     builders = {
         "roster": lambda: raw.roster,
         "directory_accounts": lambda: raw.directory,
@@ -134,17 +136,23 @@ def _conformed_inputs(run: ReviewRun, tables: tuple[str, ...], policy: ReviewPol
     steps = {f"conformed_{t}": builders[t] for t in tables}
     steps["rejected_directory_rows"] = lambda: rejected_directory_rows(raw.directory_raw)
     for t in tables:
-        check_raw(spark, run.input_folder, t)
+        if t not in given:
+            check_raw(spark, run.input_folder, t)
     _run_steps(run, "conformed", steps, on_step)
     conformed = {t: run.read("conformed", f"conformed_{t}") for t in tables}
     return ReviewInputs.from_conformed(conformed, policy)
 
 
 def run_review(spark: SparkSession, input_folder: str, root: str, run_id: str,
-               policy: ReviewPolicy = DEFAULT_POLICY, on_step: StepCallback | None = None) -> DataFrame:
-    """Phase one: conform inputs and write the ten phase-one reports. Returns (report, row_count)."""
+               policy: ReviewPolicy = DEFAULT_POLICY, on_step: StepCallback | None = None,
+               given: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Phase one: conform inputs and write the ten phase-one reports. Returns (report, row_count).
+
+    ``given`` holds raw inputs by name that are used instead of the folder's tables, such as CSV exports read with
+    :func:`idrecon.sources.csv.read_export`.
+    """
     run = ReviewRun(spark, root, run_id, input_folder)
-    review = Review(_conformed_inputs(run, PHASE_ONE_INPUTS, policy, on_step))
+    review = Review(_conformed_inputs(run, PHASE_ONE_INPUTS, policy, on_step, given))
     # Who is unmatched and which email each person has are found once; both tables hold names and emails only.
     _run_steps(run, "people", {"unmatched_people": lambda: review.unmatched_people}, on_step)
     review = Review(review.inputs, unmatched=run.read("people", "unmatched_people"))
@@ -160,14 +168,21 @@ def run_review(spark: SparkSession, input_folder: str, root: str, run_id: str,
 
 
 def close_review(spark: SparkSession, input_folder: str, root: str, run_id: str,
-                 policy: ReviewPolicy = DEFAULT_POLICY, on_step: StepCallback | None = None) -> DataFrame:
+                 policy: ReviewPolicy = DEFAULT_POLICY, on_step: StepCallback | None = None,
+                 given: dict[str, DataFrame] | None = None, master: DataFrame | None = None) -> DataFrame:
     """Phase two over a run whose phase one is complete: merge decisions, draft the next role sheet, write
-    the hygiene reports (against the master from before the merge). Returns (report, row_count)."""
+    the hygiene reports (against the master from before the merge). Returns (report, row_count).
+
+    ``given`` is as in :func:`run_review`. With a ``master``, for example phase one's CSV report, the run needs no
+    phase one of its own.
+    """
     run = ReviewRun(spark, root, run_id, input_folder)
-    if "account_master" not in run.completed():
-        raise RuntimeError(f"phase one of {run.path} is not complete; run run_review first")
-    inputs = _conformed_inputs(run, PHASE_ONE_INPUTS + ("review_decisions",), policy, on_step)
-    review = Review(inputs, master=run.read("reports", "account_master"))
+    if master is None:
+        if "account_master" not in run.completed():
+            raise RuntimeError(f"phase one of {run.path} is not complete; run run_review first")
+        master = run.read("reports", "account_master")
+    inputs = _conformed_inputs(run, PHASE_TWO_INPUTS, policy, on_step, given)
+    review = Review(inputs, master=master)
     _run_steps(run, "reports", {"upsert_master": lambda: review.upsert_master}, on_step)
     merged = run.read("reports", "upsert_master")
     steps = {
@@ -181,6 +196,12 @@ def close_review(spark: SparkSession, input_folder: str, root: str, run_id: str,
     return run.counts(PHASE_TWO_REPORTS)
 
 
+def write_csv_reports(run: ReviewRun, reports: tuple[str, ...]) -> dict[str, str]:
+    """Write finished reports of a run as CSV that reviewers can open and edit; returns each one's new folder."""
+    folder = f"{run.path}/csv/{S.snapshot_id()}"
+    return {name: write_csv_report(run.read("reports", name), f"{folder}/{name}") for name in reports}
+
+
 def _next_baseline(review: Review, merged: DataFrame) -> DataFrame:
     return next_baseline(review.inputs.roster_rows, merged)
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from idrecon.sources import csv as CSV
-from idrecon.sources.schemas import DIRECTORY_RAW
+from idrecon.sources.schemas import DIRECTORY_RAW, MissingColumnsError
 
 
 def write(folder: str, name: str, data: bytes) -> str:
@@ -100,3 +100,17 @@ def test_preamble_reader_keeps_quoted_line_breaks_and_later_blocks(spark, scratc
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(r[0] for r in rows) == sorted(["one\ntwo", *(f"login{i}" for i in range(3000))])
+
+
+def test_exports_differ_in_headers_order_and_encoding(spark, tmp_path):
+    # Made-up people.
+    folder = tmp_path / "an export"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes('\n Last Name ,First Name,Email Address:,Badge\n\nØrn,"Bo ""B""\nLee",bo@x.example,7\n'.encode())
+    (folder / "b.csv").write_bytes("First Name,Email Address:,Last Name\r\nZoé,,“Lu”\r\n".encode("cp1252"))
+    headers = {"First Name": "first_name", "Last Name": "last_name", "Email Address:": "email_address"}
+    found = CSV.read_export(spark, str(folder), "roster", headers)
+    assert sorted((r.first_name, r.last_name, r.email_address, r.title) for r in found.collect()) == [
+        ('Bo "B"\nLee', "Ørn", "bo@x.example", None), ("Zoé", "“Lu”", None, None)]
+    with pytest.raises(MissingColumnsError):
+        CSV.read_export(spark, str(folder), "roster", {"First Name": "first_name"})

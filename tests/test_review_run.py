@@ -23,13 +23,13 @@ def test_interrupted_run_ends_like_an_uninterrupted_one(spark, data_dir, scratch
 
     seen = []
 
-    def stop_after_seven(name, count):
+    def stop_after_master(name, count):
         seen.append(name)
-        if len(seen) == 7:
+        if name == "account_master":
             raise Stop(name)
 
     with pytest.raises(Stop):
-        phases.run_full_review(spark, folder, scratch, "again", on_step=stop_after_seven)
+        phases.run_full_review(spark, folder, scratch, "again", on_step=stop_after_master)
     run = phases.ReviewRun(spark, scratch, "again", folder)
     pending = [r for r in phases.PHASE_ONE_REPORTS if r not in run.completed()][0]
     # Leave a partial output where the next report goes.
