@@ -2,11 +2,12 @@
 
 Words are lower-cased (A-Z); each text ends with an end token. The network (:mod:`idrecon.llm.recurrent`) predicts
 frequent words one by one and all others by the kind of their ending; which rare word it is then follows from the
-word's count among those with that ending. Counts cover every training document. The network itself is trained on a
-bounded sample of them.
+word's count among those with that ending. Counts and network cover every training document: after a start on a few
+documents in one task, all tasks train on their own documents and the weights are averaged, ``ROUNDS`` times until each
+document had its turn. Documents are dealt at random, so small sources and languages count the same in every task.
 
-Counting works on one row per document and rare word. The ``HEAD`` most frequent words of the sample never become
-such rows: each task sums them up, so no word's rows can fill a task.
+Counting works on one row per document and rare word. The most frequent words, up to ``HEAD``, never become such rows:
+each task sums them up, so no word's rows can fill a task.
 
 Missing texts count as empty and hold the end token only. Rows that repeat a document get the same scores.
 """
@@ -29,8 +30,15 @@ from idrecon.llm.words import whole_text
 from idrecon.sources.snapshots import work_root
 
 HEAD = 1 << 16
-# Documents that the network and the list of frequent words are learned from.
-SAMPLE_DOCUMENTS = 1500
+# Documents of the first training, which gives all tasks the same start.
+START_DOCUMENTS = 1500
+ROUNDS = 4
+# Words of a training task over all rounds, and the most tasks; beyond that the tasks grow.
+TASK_WORDS, TRAINING_TASKS = 2_000_000, 1024
+# Texts are trained on together up to so many words.
+TRAINED_TOGETHER = 2_000_000
+# Averaged weights are whole multiples of one part in so many, so their sum is the same in any order.
+PRECISION = 1 << 20
 # Texts are scored together up to so many characters.
 TOGETHER = 16_000_000
 END = b""
@@ -53,6 +61,81 @@ def symbols(words: list[bytes], head: dict[bytes, int]) -> np.ndarray:
                      for number, word in zip(found, words, strict=True)] + [head[END]], np.int32)
 
 
+def _frequent_words(documents: DataFrame) -> tuple[dict[bytes, int], int]:
+    """Numbers of the end token and the most frequent words, the commonest first, and the count of all words. Words
+    that occur once are never among them; of equally frequent words all are or none."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times: Counter[bytes] = Counter()
+
+        def finish() -> pa.RecordBatch:
+            return pa.record_batch({"word": pa.array(times.keys(), pa.binary()), "times": pa.array(times.values(), pa.int64())})
+
+        for batch in batches:
+            for text in batch["text"]:
+                times.update(words_of(text.as_py()))
+                if len(times) >= 4 * HEAD:
+                    yield finish()
+                    times.clear()
+        yield finish()
+
+    counted = documents.select("text").mapInArrow(count, "word binary, times long").groupBy("word").agg(
+        F.sum("times").alias("times")).checkpoint()
+    levels = sorted((tuple(row) for row in counted.groupBy("times").count().collect()), reverse=True)
+    least, room = levels[0][0] + 1 if levels else 1, HEAD - 1
+    for times, words in levels:
+        room -= words
+        if room < 0 or times < 2:
+            break
+        least = times
+    found = sorted((-row["times"], bytes(row["word"])) for row in counted.where(F.col("times") >= least).collect())
+    return {END: 0} | {word: number for number, (_, word) in enumerate(found, 1)}, sum(a * b for a, b in levels)
+
+
+def _learn(documents: DataFrame, head: dict[bytes, int], words: int) -> Network:
+    """The network trained on all of the documents, which hold so many words."""
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                texts = [symbols(words_of(text.as_py()), head).astype(np.uint16).tobytes() for text in part["text"]]
+                yield pa.record_batch({"draw": part["draw"], "symbols": pa.array(texts, pa.binary())})
+
+    def averaged(chosen: DataFrame, network: Network, epochs: int, rate: float) -> Network:
+        def further(own: Network, texts: list[np.ndarray], size: int) -> Network:
+            return train(texts, own, epochs, min(256, max(16, size // 2000)), rate=rate)  # few words, smaller steps
+
+        def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, texts, size = network, [], 0
+            for batch in batches:
+                for text in batch["symbols"]:
+                    texts.append(np.frombuffer(text.as_py(), np.uint16).astype(np.int32))
+                    size += texts[-1].size
+                    if size >= TRAINED_TOGETHER:
+                        own, texts, size = further(own, texts, size), [], 0
+            if texts:
+                own = further(own, texts, size)
+            if own is not network:
+                weights = np.rint(own.flat().astype(float) * PRECISION).astype(np.int64)
+                yield pa.record_batch({"place": np.arange(weights.size, dtype=np.int32), "weight": weights})
+
+        means = chosen.select("symbols").mapInArrow(learn, "place int, weight long").groupBy("place").agg(
+            F.avg("weight").alias("weight")).toArrow().sort_by("place")
+        return network.with_weights(means["weight"].to_numpy() / PRECISION) if len(means) else network
+
+    tasks = min(TRAINING_TASKS, 1 + words // TASK_WORDS)
+    encoded = documents.select(F.xxhash64("doc_id", "text").alias("draw"), "text").mapInArrow(
+        encode, "draw long, symbols binary").repartition(tasks, "draw").sortWithinPartitions("draw").checkpoint()
+    share = min(1.0, START_DOCUMENTS / max(1, encoded.count()))
+    begin = F.pmod(F.xxhash64("draw"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
+    network = averaged(encoded.where(begin).coalesce(1), Network.fresh(), 2, 0.01)
+    for number in range(ROUNDS):
+        network = averaged(encoded.where(F.pmod("draw", F.lit(ROUNDS)) == number), network, 1,
+                           0.004 * (1 - number / ROUNDS))
+    return network
+
+
 def _count_rare(documents: DataFrame, training: Column, head: dict[bytes, int]) -> DataFrame:
     """(word, doc_id, kind, trained, times): a row for each document and rare word, where ``kind`` is its ending, and
     for each task and frequent word, where doc_id is null and ``kind`` is -1 less the word's number."""
@@ -97,13 +180,8 @@ def log_likelihoods(documents: DataFrame, training: Column) -> DataFrame:
     work_root(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"),
                                  F.coalesce(training, F.lit(False)).alias("trains"))
-    share = SAMPLE_DOCUMENTS / max(1, documents.where("trains").count())
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) < F.lit(int(min(1.0, share) * (1 << 30)))
-    sample = [words_of(row["text"]) for row in documents.where("trains").where(drawn).select("text").collect()]
-    common = Counter(word for words in sample for word in words).most_common(HEAD - 1)
-    head = {END: 0} | {word: number for number, (word, _) in enumerate(common, 1)}
-    network = train([symbols(words, head) for words in sample])
-    del sample
+    head, words = _frequent_words(documents.where("trains"))
+    network = _learn(documents.where("trains"), head, words)
 
     # The count of each rare word beside its documents, and sums by document and by kind in one pass.
     word = Window.partitionBy("word")

@@ -74,6 +74,16 @@ class Network:
                        np.zeros(CLASSES, np.float32), small(WORD_CLASSES, STATES, CLASS_WORDS),
                        np.zeros((WORD_CLASSES, CLASS_WORDS), np.float32))
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([value.ravel() for value in vars(self).values()])
+
+    def with_weights(self, flat: np.ndarray) -> Network:
+        """A network of the same shape with the weights of such a row."""
+        sizes = [value.size for value in vars(self).values()]
+        parts = np.split(flat.astype(np.float32), np.cumsum(sizes)[:-1])
+        return Network(*(part.reshape(value.shape) for part, value in zip(parts, vars(self).values(), strict=True)))
+
     def step(self, before: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after the symbols, and the gates that led to it."""
         given, carried = self.inputs[symbols], before @ self.state
@@ -126,10 +136,11 @@ def score(network: Network, texts: Sequence[np.ndarray], count: int = 512, windo
     return total
 
 
-def train(texts: Sequence[np.ndarray], epochs: int = 2, count: int = 64, window: int = 16, rate: float = 0.01,
-          seed: int = 7) -> Network:
-    """Truncated backpropagation: gradients run back to the start of a window, the state is carried on."""
-    network = Network.fresh(seed)
+def train(texts: Sequence[np.ndarray], start: Network, epochs: int = 2, count: int = 64, window: int = 16,
+          rate: float = 0.01) -> Network:
+    """Truncated backpropagation: gradients run back to the start of a window, the state is carried on. Training goes
+    on from the weights of ``start``, which stays as it is."""
+    network = start.with_weights(start.flat())
     if not len(texts):
         return network
     symbols, owner = lanes(texts, count)

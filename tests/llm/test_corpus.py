@@ -189,3 +189,14 @@ def test_word_frequencies_of_the_language_model_are_exact(documents, rows):
         base = sum(np.log10((counts.get(w, 0) + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words[i])
         assert found[i].base_score == pytest.approx(base) and found[i].train_tokens == total
         assert found[i].n_known == sum(w in counts for w in words[i]) and found[i].score < 0
+
+
+def test_language_model_learns_from_all_training_documents(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    for setting in ("SAMPLE_DOCUMENTS", "START_DOCUMENTS"):
+        monkeypatch.setattr(language_model, setting, 0, raising=False)
+    cycle = prose(3, 12).split()
+    rows = [(i, " ".join((cycle * 40)[i % 12 :]), None, "") for i in range(400)]
+    found = language_model.log_likelihoods(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") >= 20)
+    assert all(r.score > 0.7 * r.base_score for r in found.where("doc_id < 20").collect())
