@@ -6,8 +6,11 @@ only, so a passage has the same anchors in every document, whatever stands aroun
 matched anchor by anchor. Before its first word a text counts as having three blank words, which gives short texts
 anchors too.
 
-A fingerprint is the smallest ``SKETCH`` anchor hashes in order, eight hex digits each. Missing and empty texts have
-no anchors and an empty fingerprint.
+A fingerprint is all anchors of a text in order, nine hex digits each: eight of the anchor's hash and one that counts the
+words since the anchor before, or since the start of the text. Of two neighbouring runs at least one is an anchor, so the
+count is 1 or 2, and running sums give the place of every anchor. Anchors match by place: both texts must hold the
+anchor at the same distance from the same anchor before it. A shared passage so matches wherever it stands.
+Missing and empty texts have no anchors and an empty fingerprint.
 """
 
 from __future__ import annotations
@@ -19,8 +22,6 @@ from idrecon.llm.ranges import range_count, range_of, sampled_splits
 from idrecon.llm.words import once, whole_text
 from idrecon.sources.snapshots import work_root
 
-SKETCH = 64
-
 
 def anchors(text: Column) -> Column:
     """For each word of a text: the 32-bit hash of the run of four words ending there if it is an anchor, else null."""
@@ -40,23 +41,34 @@ def anchors(text: Column) -> Column:
 
 
 def sketch(text: Column) -> Column:
-    """The smallest anchor hashes of a text in ascending order."""
-    return F.slice(F.sort_array(F.array_distinct(F.array_compact(anchors(text)))), 1, SKETCH)
+    """All anchors of a text in order: 16 times the hash, plus the words since the anchor before."""
+    return once(anchors(text), lambda found: F.array_compact(F.transform(found, lambda anchor, i: anchor * 16 + F.when(
+        (i > 0) & F.get(found, i - 1).isNull(), 2).otherwise(1))))
 
 
 def as_text(sketch: Column) -> Column:
-    return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 8, "0")), ""))
+    return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 9, "0")), ""))
+
+
+def links(sketch: Column) -> Column:
+    """A hash for each anchor with its distance from the anchor before it and that anchor's hash."""
+    return once(sketch, lambda found: F.transform(
+        found, lambda anchor, i: F.xxhash64(F.shiftright(F.get(found, i - 1), 4), anchor)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of anchors, of all that either text has, that both have: 0 to 1; 1 for two empty ones."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    shared = F.size(F.array_intersect(F.array_intersect(a, b), smallest))
-    return F.when(F.size(smallest) == 0, F.lit(1.0)).otherwise(shared / F.size(smallest))
+    """The share of different anchors in their places, of all that either text has, that both have: 0 to 1; 1 for two
+    empty ones."""
+    def compare(both: Column) -> Column:
+        every = F.size(F.array_union(both["a"], both["b"]))
+        shared = F.size(F.array_intersect(both["a"], both["b"]))
+        return F.when(every == 0, F.lit(1.0)).otherwise(shared / every)
+
+    return once(F.struct(links(a).alias("a"), links(b).alias("b")), compare)
 
 
 def with_next(documents: DataFrame) -> DataFrame:
-    """(doc_id, text, sketch, next_text, next_sketch): each document beside the next one in descending doc_id order;
+    """(doc_id, text, next_text): each document beside the next one in descending doc_id order;
     after the last comes the first. Documents without a doc_id come last; equal ids are ordered by text.
 
     The table is cut into ranges of doc_id. The first document of each range is copied to the end of the range before,
@@ -76,12 +88,12 @@ def with_next(documents: DataFrame) -> DataFrame:
     before = F.when(F.col("range") == 0, len(splits)).otherwise(F.col("range") - 1)
     here = F.struct(F.col("range").alias("range"), F.lit(False).alias("guest"))
     guest = F.struct(before.alias("range"), F.lit(True).alias("guest"))
-    copied = ranged.withColumn("sketch", sketch(F.col("text"))).select(
-        "doc_id", "key", "text", "sketch", F.inline(F.when(begins, F.array(here, guest)).otherwise(F.array(here))).alias(
+    copied = ranged.select(
+        "doc_id", "key", "text", F.inline(F.when(begins, F.array(here, guest)).otherwise(F.array(here))).alias(
             "range", "guest"))
     order = Window.partitionBy("range").orderBy("guest", "key", "text")
-    return copied.withColumn("next", F.lead(F.struct("text", "sketch")).over(order)).where(~F.col("guest")).select(
-        "doc_id", "text", "sketch", F.col("next.text").alias("next_text"), F.col("next.sketch").alias("next_sketch"))
+    return copied.withColumn("next", F.lead("text").over(order)).where(~F.col("guest")).select(
+        "doc_id", "text", F.col("next").alias("next_text"))
 
 
 def edited_likeness(documents: DataFrame) -> DataFrame:
@@ -93,7 +105,8 @@ def edited_likeness(documents: DataFrame) -> DataFrame:
     third = F.floor(length / 3).cast("int")
     edited = with_next(documents).withColumn("n_chars", length.cast("long")).withColumn("edited", F.concat(
         F.substring("text", F.lit(1), length - third), F.substring("next_text", F.lit(1), third)))
-    sketched = edited.withColumn("edited_sketch", sketch(F.col("edited")))
+    sketched = edited.withColumns({
+        "sketch": sketch(F.col("text")), "edited_sketch": sketch(F.col("edited")), "next_sketch": sketch(F.col("next_text"))})
     return sketched.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("sketch")).alias("fingerprint"),
         as_text(F.col("edited_sketch")).alias("edited_fingerprint"),

@@ -133,6 +133,14 @@ def test_edited_texts_stay_closer_than_others(documents, nothing, rows):
     assert syncmers.edited_likeness(nothing).count() == 0
 
 
+def test_a_passage_shared_by_long_texts_always_counts(spark):
+    rows = [(f"{prose(i, 1500)} {prose(900 + i, 60)} {prose(i + 50, 1500)}",
+             f"{prose(i + 100, 700)} {prose(900 + i, 60)} {prose(i + 150, 2000)}") for i in range(12)]
+    found = spark.createDataFrame(rows, "a string, b string").select(
+        syncmers.likeness(syncmers.sketch("a"), syncmers.sketch("b")).alias("likeness")).collect()
+    assert all(0.005 < r.likeness < 0.02 for r in found)
+
+
 def test_only_widespread_lines_go(spark, nothing):
     rows = [(i, f"own line number {i}\nshared by all sites\nok\nshared by few sites" if i < 7 else
              f"own line number {i}\nshared by all sites", f"s{i}", "") for i in range(12)] + [(99, None, None, "")]
