@@ -4,8 +4,8 @@ Each distinct line gets a HyperLogLog sketch of the sites it stands on. Sketches
 occurs millions of times is a few hundred bytes per task and never a list. Estimates far from the limit decide
 directly; lines whose estimate is near it get an exact count of distinct sites.
 
-Lines are compared without outer white space. Lines of fewer than ``MIN_WORDS`` words stay: so short a line is shared
-by chance. Missing sites count as one site, missing texts stay missing.
+Lines are compared without outer white space, and blank lines stay. Lines of one or two words are also shared by chance,
+so they must stand on ``SHORT_FACTOR`` times as many sites. Missing sites count as one site, missing texts stay missing.
 """
 
 from __future__ import annotations
@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from idrecon.sources.snapshots import work_root
 
 MIN_SITES = 8
-MIN_WORDS = 3
+SHORT_FACTOR = 2
 # Estimates within this share of the limit are counted exactly; the sketches' own error is about 3 %.
 NEAR = 0.25
 _SKETCH_BITS = 10
 
 
 def _line_hash(line: Column) -> Column:
+    """An even number for lines of three words or more, an odd one for shorter lines, null for blank lines."""
     trimmed = F.trim(line)
-    return F.when(F.size(F.split(trimmed, r"\s+")) >= MIN_WORDS, F.xxhash64(trimmed))
+    marked = F.xxhash64(trimmed).bitwiseAND(F.lit(-2))
+    return F.when(trimmed.rlike(r"\S\s+\S+\s+\S"), marked).when(trimmed.rlike(r"\S"), marked.bitwiseOR(F.lit(1)))
 
 
 def _lines(documents: DataFrame, *columns: str) -> DataFrame:
@@ -33,14 +35,15 @@ def _lines(documents: DataFrame, *columns: str) -> DataFrame:
 
 
 def widespread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes ``line`` of the lines that stand on at least ``min_sites`` sites."""
+    """Hashes ``line`` of the lines that stand on at least ``min_sites`` sites, short ones on more."""
     work_root(documents.sparkSession)
     seen = _lines(documents.select("text", F.coalesce(F.col(site), F.lit("")).alias("site")), "site")
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_SKETCH_BITS)))
-    likely = seen.groupBy("line").agg(sites.alias("sites")).where(F.col("sites") >= min_sites * (1 - NEAR)).checkpoint()
-    near = likely.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line")
-    exact = seen.join(near, "line", "left_semi").distinct().groupBy("line").count().where(F.col("count") >= min_sites)
-    return likely.where(F.col("sites") > min_sites * (1 + NEAR)).select("line").unionByName(exact.select("line"))
+    limit = F.when(F.col("line").bitwiseAND(F.lit(1)) == 1, min_sites * SHORT_FACTOR).otherwise(min_sites)
+    likely = seen.groupBy("line").agg(sites.alias("sites")).where(F.col("sites") >= limit * (1 - NEAR)).checkpoint()
+    near = likely.where(F.col("sites") <= limit * (1 + NEAR)).select("line")
+    exact = seen.join(near, "line", "left_semi").distinct().groupBy("line").count().where(F.col("count") >= limit)
+    return likely.where(F.col("sites") > limit * (1 + NEAR)).select("line").unionByName(exact.select("line"))
 
 
 def remove_widespread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:

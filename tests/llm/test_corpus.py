@@ -150,6 +150,12 @@ def test_only_widespread_lines_go(spark, nothing):
     assert lines.remove_widespread_lines(nothing).count() == 0
 
 
+def test_short_lines_go_when_they_stand_on_more_sites(spark):
+    rows = [(i, f"own line number {i}\nRead more\n\t\n" + ("Yes." if i < 12 else "No."), f"s{i}", "") for i in range(20)]
+    found = {r.doc_id: r.text for r in lines.remove_widespread_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: f"own line number {i}\n\t\n" + ("Yes." if i < 12 else "No.") for i in range(20)}
+
+
 def test_token_files_hold_the_tokenizer_s_ids(documents, nothing, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(path), 0
