@@ -1,14 +1,14 @@
 """Benchmark decontamination by spaced-seed hashing.
 
 Words are lower-cased runs of letters and digits, hashed to 64 bits. A spaced seed hashes only the word positions
-that a fixed mask marks, so a copied passage still meets the benchmark where some words were replaced. There are
-two masks, and the window at each word uses the one that the word's own hash selects: equal words select equal
-masks, and every word needs only one seed. Windows of documents and of benchmark items with equal seeds are
+that a fixed mask marks, so a copied passage still meets the benchmark where some words were replaced. Every word
+begins a window of each of the two masks. They are chosen so that wherever the replaced words of a leaked passage lie,
+at least one window avoids them all. Windows of documents and of benchmark items with equal seeds are
 joined, each hit fixing how the item lies along the document. Around the hits the two word sequences are then
 compared position by position, and a passage counts as leaked when at least ``SIMILARITY`` of some
 ``PASSAGE_WORDS`` words in a row agree (all words of an item shorter than that).
 
-Items with fewer words than a mask spans are not searched for. Missing texts count as empty. Documents without a
+Items of fewer than ``ITEM_WORDS`` words are not searched for. Missing texts count as empty. Documents without a
 doc_id are never reported and never dropped.
 """
 
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from idrecon.llm.words import once
 
 # Word positions that a seed reads (1) and ignores (0).
-MASKS = ("110110", "101101")
+MASKS = ("11101", "100111")
+ITEM_WORDS = 6
 PASSAGE_WORDS = 13
 SIMILARITY = 0.8
 
@@ -34,18 +35,20 @@ def word_hashes(text: Column) -> Column:
 
 
 def seeds(words: Column) -> Column:
-    """The seed of the window at each word, as far as whole windows go."""
-    span = len(MASKS[0])
+    """The seeds of the windows at each word, one for each mask; null where a window passes the end."""
 
-    def seed(words: Column, word: Column, at: Column, mask: str) -> Column:
-        return F.xxhash64(word, *(F.get(words, at + F.lit(i)) for i in range(1, span) if mask[i] == "1"))
+    def seed(words: Column, at: Column, number: int) -> Column:
+        read = [F.get(words, at + F.lit(i)) for i, mark in enumerate(MASKS[number]) if mark == "1"]
+        return F.when(at + F.lit(len(MASKS[number])) <= F.size(words), F.xxhash64(F.lit(number), *read))
 
-    def along(words: Column) -> Column:
-        first = F.slice(words, F.lit(1), F.greatest(F.size(words) - F.lit(span - 1), F.lit(0)))
-        return F.transform(first, lambda word, at: F.when(word < 0, seed(words, word, at, MASKS[0])).otherwise(
-            seed(words, word, at, MASKS[1])))
+    return once(words, lambda words: F.flatten(F.transform(
+        words, lambda _, at: F.array(*(seed(words, at, number) for number in range(len(MASKS)))))))
 
-    return once(words, along)
+
+def _windows(texts: DataFrame, key: str, words: Column, at: str) -> DataFrame:
+    """A row for each seed: the key, the word ``at`` which its window begins, and ``seed``."""
+    placed = texts.select(key, F.posexplode(seeds(words)).alias("place", "seed")).where(F.col("seed").isNotNull())
+    return placed.select(key, F.floor(F.col("place") / len(MASKS)).cast("int").alias(at), "seed")
 
 
 def _sum(flags: Column) -> Column:
@@ -60,12 +63,12 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     once and reported under the smallest item_id.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).groupBy("words").agg(
-        F.min("item_id").alias("item_id")).where(F.col("item_id").isNotNull())
-    known = items.select("item_id", F.posexplode(seeds(F.col("words"))).alias("item_at", "seed"))
+        F.min("item_id").alias("item_id")).where(F.col("item_id").isNotNull() & (F.size("words") >= ITEM_WORDS))
+    known = _windows(items, "item_id", F.col("words"), "item_at")
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    placed = texts.select("doc_id", F.posexplode(seeds(word_hashes(F.col("text")))).alias("at", "seed"))
+    placed = _windows(texts, "doc_id", word_hashes(F.col("text")), "at")
     hits = placed.join(known, "seed").select(
         "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -86,6 +87,18 @@ def test_leaks_survive_replaced_words_and_leave_other_texts(spark, nothing):
     assert decontaminate.drop_contaminated(nothing, benchmark).count() == 0
 
 
+def test_leaks_are_found_wherever_the_allowed_words_are_replaced(spark):
+    items = {size: prose(60 + size, size).split() for size in range(6, 14)}
+    rows, expected = [], set()
+    for size, words in items.items():
+        for places in combinations(range(size), size // 5):
+            expected.add((len(rows), size))
+            rows.append((len(rows), " ".join("other" if i in places else word for i, word in enumerate(words)), None, ""))
+    benchmark = spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], "item_id long, text string")
+    found = decontaminate.leaked_passages(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_mix_comes_near_targets(documents, nothing):
     taken, sizes, targets = mixing.mix_by_source(documents)
     rows = taken.collect()
