@@ -9,7 +9,8 @@ document had its turn. Documents are dealt at random, so small sources and langu
 Counting works on one row per document and rare word. The most frequent words, up to ``HEAD``, never become such rows:
 each task sums them up, so no word's rows can fill a task.
 
-Missing texts count as empty and hold the end token only. Rows that repeat a document get the same scores.
+Missing texts count as empty and hold the end token only. Rows that repeat a document get the same scores. The scores and
+known tokens of rows without a doc_id leave out the counts of rare words.
 """
 
 from __future__ import annotations
@@ -104,7 +105,7 @@ def _learn(documents: DataFrame, head: dict[bytes, int], words: int) -> Network:
 
     def averaged(chosen: DataFrame, network: Network, epochs: int, rate: float) -> Network:
         def further(own: Network, texts: list[np.ndarray], size: int) -> Network:
-            return train(texts, own, epochs, min(256, max(16, size // 2000)), rate=rate)  # few words, smaller steps
+            return train(texts, own, epochs, min(256, max(16, size // 2000)), rate=rate)  # few words, more steps
 
         def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, texts, size = network, [], 0
