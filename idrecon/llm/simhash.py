@@ -11,14 +11,16 @@ to all anchors within two bits (the covering radius plus the threshold counted f
 per half, and fingerprints are compared only where they share an anchor. Anchors have 26 bits, which keeps the
 groups small; exact copies share one fingerprint and are compared once.
 
-Groups of near-duplicates are connected components over distinct fingerprints. Inside an anchor, each
-fingerprint is linked once to a neighbour that is already in the group, never to all of them.
+Groups of near-duplicates are connected components over distinct fingerprints. Every fingerprint has one home among
+its anchors, where close fingerprints join a first group. Then all anchors link only different groups, so a large group
+of near-copies needs few links beside those for members that their home did not join to the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ from idrecon.sources.snapshots import work_root
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+COMPARED_AT_ONCE = 1 << 20
 
 _shingle_hash = partial(xxh64_intdigest, seed=42)
 
@@ -102,61 +105,72 @@ def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count((a ^ b).view(np.uint64))
 
 
-def _links(anchor: np.ndarray, point: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all close points of each anchor; rows are sorted by anchor."""
-    starts = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-    sizes = np.diff(np.r_[starts, anchor.size])
-    a, b = [], []
-    pairs = starts[sizes == 2]
-    close = _apart(point[pairs], point[pairs + 1]) <= max_bits
-    a.append(point[pairs][close])
-    b.append(point[pairs + 1][close])
-    for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
-        left, reached = point[start : start + size], []
-        while left.size:
-            if not reached:
-                reached, left = [left[0]], left[1:]
-            here = reached.pop()
-            close = _apart(left, here) <= max_bits
-            if close.any():
-                a.append(left[close])
-                b.append(np.full(int(close.sum()), here))
-                reached.extend(left[close])
-                left = left[~close]
-    return np.concatenate(a), np.concatenate(b)
-
-
-def close_links(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) between distinct fingerprints that connect exactly those within ``max_bits`` of each other,
-    directly or through others. ``points`` has one column ``fingerprint`` without repeats."""
+def _joined(points: np.ndarray, groups: np.ndarray, max_bits: int) -> np.ndarray:
+    """For each point of one anchor the smallest group that it reaches over close points and members of its groups."""
+    smallest, left = groups.copy(), np.arange(points.size)
+    while left.size:
+        reached = new = left[groups[left] == groups[left[0]]]
+        left = left[groups[left] != groups[left[0]]]
+        while new.size and left.size:
+            close = np.zeros(left.size, bool)
+            step = max(1, COMPARED_AT_ONCE // left.size)
+            for start in range(0, new.size, step):
+                close |= (_apart(points[left], points[new[start : start + step], None]) <= max_bits).any(axis=0)
+            close = np.isin(groups[left], groups[left[close]])
+            new, left = left[close], left[~close]
+            reached = np.concatenate([reached, new])
+        smallest[reached] = groups[reached].min()
+    return smallest
+
+
+def _by_anchor(table: DataFrame, join: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """(a, b) arrays that ``join`` makes of the points and groups of each anchor; ``table`` has anchor, point, grp."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((3, 0), np.int64)
+        for batch in chain(batches, [None]):
+            last = held.shape[1]
+            if batch is not None:
+                held = np.concatenate([held, [column.to_numpy() for column in batch.columns]], axis=1)
+                last = int(np.searchsorted(held[0], held[0, -1])) if held.size else 0  # the last anchor may go on
+            starts = np.flatnonzero(np.diff(held[0, :last], prepend=-1))
+            found = [join(held[1, i:j], held[2, i:j]) for i, j in zip(starts, [*starts[1:], last], strict=True) if j > i]
+            if found:
+                a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+                yield pa.record_batch({"a": a, "b": b})
+            held = held[:, last:]
+
+    return table.select("anchor", "point", "grp").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        compare, "a long, b long")
+
+
+def grouped_points(points: DataFrame, max_bits: int = MAX_BITS) -> tuple[DataFrame, DataFrame]:
+    """First groups (fingerprint, grp) of all points, and links (a, b) between groups. Together they connect exactly
+    the fingerprints within ``max_bits`` of each other, directly or through others. ``points`` has one column
+    ``fingerprint`` without repeats."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the anchors cover up to {MAX_BITS} differing bits")
 
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spread(at_home: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            point = batch["fingerprint"].to_numpy(zero_copy_only=False)
+            point, group = batch[0].to_numpy(), batch[1].to_numpy()
             owner, anchor = anchors(point)
-            yield pa.record_batch({"anchor": anchor, "point": point[owner]})
+            if at_home:  # the anchor nearest to the first half
+                home = (np.diff(owner, prepend=-1) > 0) & (anchor >> 31 == 0)
+                owner, anchor = owner[home], anchor[home]
+            yield pa.record_batch({"anchor": anchor, "point": point[owner], "grp": group[owner]})
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, point = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            anchor = np.concatenate([anchor, batch["anchor"].to_numpy()])
-            point = np.concatenate([point, batch["point"].to_numpy()])
-            if not anchor.size:
-                continue
-            last = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
-            if last:
-                a, b = _links(anchor[:last], point[:last], max_bits)
-                yield pa.record_batch({"a": a, "b": b})
-            anchor, point = anchor[last:], point[last:]
-        if anchor.size:
-            a, b = _links(anchor, point, max_bits)
-            yield pa.record_batch({"a": a, "b": b})
+    def groups_here(point: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return point, _joined(point, group, max_bits)
+
+    def links_here(point: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        smallest = _joined(point, group, max_bits) if point.size > 1 else group
+        return group[group != smallest], smallest[group != smallest]
 
-    return (points.mapInArrow(spread, "anchor long, point long")
-            .repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(compare, "a long, b long"))
+    schema = "anchor long, point long, grp long"
+    at_home = points.select("fingerprint", F.col("fingerprint").alias("grp")).mapInArrow(partial(spread, True), schema)
+    first = _by_anchor(at_home, groups_here).toDF("fingerprint", "grp").checkpoint()
+    return first, _by_anchor(first.mapInArrow(partial(spread, False), schema), links_here).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -169,12 +183,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     work_root(documents.sparkSession)
     marked = fingerprints(documents, shingle_words).checkpoint()
     points = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = close_links(points.select("fingerprint"), max_bits).distinct()
-    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
-    rooted = points.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("label", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.select("fingerprint", "root").join(groups, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    first, links = grouped_points(points.select("fingerprint"), max_bits)
+    roots = connected_components(links).select(F.col("node").alias("grp"), F.col("label").alias("root"))
+    named = points.join(first, "fingerprint").groupBy("grp").agg(F.min("first_id").alias("first_id")).join(
+        roots, "grp", "left").withColumn("root", F.coalesce("root", "grp"))
+    smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = named.join(smallest, "root").select("grp", "component_id")
+    return marked.join(first.join(groups, "grp"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
