@@ -1,8 +1,9 @@
 """Changes since the last review.
 
 The review population (people who matched the directory directly) is compared with the previous role sheet:
-new hires, titles nobody held before, and group entitlements gained or lost. A person is their normalised
-name, so namesakes are merged and a renamed person looks like a new hire.
+new hires, titles nobody held before, and group entitlements gained or lost. ``person`` names the column that tells
+people apart. By default it is their normalised name, so namesakes are merged and a renamed person looks like a new
+hire; with a number that both tables carry neither happens.
 """
 
 from __future__ import annotations
@@ -12,99 +13,103 @@ from pyspark.sql import functions as F
 
 from idrecon.functions.columns import group_array, norm
 from idrecon.operators.joins import having_key, lacking_key, mark
+from idrecon.operators.linking import person_columns
 
-ENTITLEMENT = ["name", "email", "sam", "title", "group_name"]
+ENTITLEMENT = ["email", "sam", "title", "group_name"]
 
 
-def names_not_in_baseline(roster: DataFrame, role_sheet: DataFrame) -> DataFrame:
-    """Roster people whose name is null or missing from the role sheet (no directory needed)."""
-    return lacking_key(roster.select("name", "email").distinct(), role_sheet, "name").select("name", "email")
+def names_not_in_baseline(roster: DataFrame, role_sheet: DataFrame, person: str = "name") -> DataFrame:
+    """Roster people who are missing from the role sheet, or have no key (no directory needed)."""
+    columns = person_columns(person, "email")
+    return lacking_key(roster.select(*columns).distinct(), role_sheet, person).select(*columns)
 
 
-def membership_flag(population: DataFrame, role_sheet: DataFrame) -> DataFrame:
-    """Each review-population row with ``in_baseline``: its name is on the role sheet."""
-    flagged = mark(population, role_sheet, "name", "in_baseline")
-    return flagged.select("name", "email", "sam", "in_baseline")
+def membership_flag(population: DataFrame, role_sheet: DataFrame, person: str = "name") -> DataFrame:
+    """Each review-population row with ``in_baseline``: its person is on the role sheet."""
+    flagged = mark(population, role_sheet, person, "in_baseline")
+    return flagged.select(*person_columns(person, "email", "sam", "in_baseline"))
 
 
-def new_hires(population: DataFrame, role_sheet: DataFrame) -> DataFrame:
-    """Review-population rows whose name is absent from the role sheet; title normalised."""
+def new_hires(population: DataFrame, role_sheet: DataFrame, person: str = "name") -> DataFrame:
+    """Review-population rows whose person is absent from the role sheet; title normalised."""
     return (
-        lacking_key(population, role_sheet, "name")
-        .select("name", "sam", "email", norm("title").alias("title"), "member_of")
+        lacking_key(population, role_sheet, person)
+        .select(*person_columns(person, "sam", "email"), norm("title").alias("title"), "member_of")
         .distinct()
     )
 
 
 def unknown_titles(population: DataFrame, role_sheet: DataFrame) -> DataFrame:
     """Review-population rows whose normalised title nobody held on the role sheet."""
-    rows = population.select("name", "email", "sam", norm("title").alias("title"), "member_of")
+    rows = population.withColumn("title", norm("title"))
     known = role_sheet.select(norm("title").alias("title"))
     unknown = lacking_key(rows.where(F.col("title").isNotNull()), known, "title")
-    return unknown.select("name", "email", "sam", "title", "member_of").distinct()
+    return unknown.select(*population.columns).distinct()
 
 
-def title_changes(unknown: DataFrame, role_sheet: DataFrame) -> DataFrame:
+def title_changes(unknown: DataFrame, role_sheet: DataFrame, person: str = "name") -> DataFrame:
     """Existing people now holding an unknown title, with each former title from the role sheet.
 
-    Joining on the role sheet's names already leaves out new hires: a new hire's name is on no role-sheet row.
+    Joining on the role sheet's people already leaves out new hires: they are on no role-sheet row.
     """
-    former = role_sheet.select("name", norm("title").alias("former_title")).where(F.col("name").isNotNull())
+    former = role_sheet.select(person, norm("title").alias("former_title")).where(F.col(person).isNotNull())
     return (
-        unknown.join(former, "name", "inner")
-        .select("name", "sam", "email", "former_title", F.col("title").alias("new_title"), "member_of")
+        unknown.join(former, person, "inner")
+        .select(*person_columns(person, "sam", "email", "former_title"), F.col("title").alias("new_title"), "member_of")
         .distinct()
     )
 
 
-def person_title_differences(population: DataFrame, role_sheet: DataFrame) -> DataFrame:
+def person_title_differences(population: DataFrame, role_sheet: DataFrame, person: str = "name") -> DataFrame:
     """People whose own normalised title differs from their title on the role sheet."""
-    now = population.select("name", "sam", "email", norm("title").alias("new_title"))
-    then = role_sheet.select("name", norm("title").alias("former_title"))
+    now = population.select(*person_columns(person, "sam", "email"), norm("title").alias("new_title"))
+    then = role_sheet.select(person, norm("title").alias("former_title"))
     return (
-        now.where(F.col("name").isNotNull() & F.col("new_title").isNotNull())
-        .join(then.where(F.col("name").isNotNull() & F.col("former_title").isNotNull()), "name", "inner")
+        now.where(F.col(person).isNotNull() & F.col("new_title").isNotNull())
+        .join(then.where(F.col(person).isNotNull() & F.col("former_title").isNotNull()), person, "inner")
         .where(F.col("former_title") != F.col("new_title"))
-        .select("name", "sam", "email", "former_title", "new_title")
+        .select(*person_columns(person, "sam", "email", "former_title", "new_title"))
         .distinct()
     )
 
 
-def entitlements(population: DataFrame, group_delimiter: str = ",") -> DataFrame:
+def entitlements(population: DataFrame, group_delimiter: str = ",", person: str = "name") -> DataFrame:
     """One row per review-population account and distinct normalised group it holds."""
     return (
         population.select(
-            "name", "email", "sam", norm("title").alias("title"),
+            *person_columns(person, "email", "sam"), norm("title").alias("title"),
             F.explode(group_array("member_of", group_delimiter)).alias("group_name"),
         )
         .distinct()
     )
 
 
-def baseline_entitlements(role_sheet: DataFrame) -> DataFrame:
-    """Entitlement rows of the role sheet: (name, email, user_name, title, group_name)."""
+def baseline_entitlements(role_sheet: DataFrame, person: str = "name") -> DataFrame:
+    """Entitlement rows of the role sheet: (person, name, email, user_name, title, group_name)."""
     return role_sheet.select(
-        "name", "email", "user_name", norm("title").alias("title"),
+        *person_columns(person, "email", "user_name"), norm("title").alias("title"),
         F.explode("groups").alias("group_name"),
     )
 
 
-def retained_entitlements(current: DataFrame, role_sheet: DataFrame) -> DataFrame:
-    """Current entitlements whose (name, group) pair the role sheet also lists."""
-    return having_key(current, baseline_entitlements(role_sheet), ["name", "group_name"]).select(*ENTITLEMENT)
+def retained_entitlements(current: DataFrame, role_sheet: DataFrame, person: str = "name") -> DataFrame:
+    """Current entitlements whose (person, group) pair the role sheet also lists."""
+    kept = having_key(current, baseline_entitlements(role_sheet, person), [person, "group_name"])
+    return kept.select(*person_columns(person, *ENTITLEMENT))
 
 
-def added_entitlements(current: DataFrame, role_sheet: DataFrame, hires: DataFrame) -> DataFrame:
+def added_entitlements(current: DataFrame, role_sheet: DataFrame, hires: DataFrame, person: str = "name") -> DataFrame:
     """Groups gained since the last review; new hires are left out. Removed groups are not reported."""
-    gained = lacking_key(current, baseline_entitlements(role_sheet), ["name", "group_name"])
-    return lacking_key(gained, hires, "name").select(*ENTITLEMENT)
+    gained = lacking_key(current, baseline_entitlements(role_sheet, person), [person, "group_name"])
+    return lacking_key(gained, hires, person).select(*person_columns(person, *ENTITLEMENT))
 
 
-def removed_entitlements(current: DataFrame, role_sheet: DataFrame, population: DataFrame) -> DataFrame:
+def removed_entitlements(current: DataFrame, role_sheet: DataFrame, population: DataFrame,
+                         person: str = "name") -> DataFrame:
     """Role-sheet entitlements of current people that they no longer hold. Leavers are not here."""
-    held_before = having_key(baseline_entitlements(role_sheet), population, "name")
-    removed = lacking_key(held_before, current, ["name", "group_name"])
-    return removed.select("name", "email", "user_name", "title", "group_name").distinct()
+    held_before = having_key(baseline_entitlements(role_sheet, person), population, person)
+    removed = lacking_key(held_before, current, [person, "group_name"])
+    return removed.select(*person_columns(person, "email", "user_name", "title", "group_name")).distinct()
 
 
 def entitlement_changes_by_department(added: DataFrame, current: DataFrame, role_sheet: DataFrame,

@@ -121,25 +121,26 @@ class Review:
     def unmatched_people(self) -> DataFrame:
         if self._unmatched is not None:
             return self._unmatched
-        return L.unmatched_people(self.inputs.roster_rows, self.inputs.directory_rows)
+        return L.unmatched_people(self.inputs.roster_rows, self.inputs.directory_rows, self.policy.person_key)
 
     @cached_property
     def recover_emails(self) -> DataFrame:
-        return L.recover_emails(self.unmatched_people, self.inputs.role_sheet_rows, self.policy.domain)
+        return L.recover_emails(self.unmatched_people, self.inputs.role_sheet_rows, self.policy.domain,
+                                self.policy.person_key)
 
     @cached_property
     def resolve_roster(self) -> DataFrame:
         if self._resolved is not None:
             return self._resolved
-        return L.resolve_roster(self.inputs.roster_rows, self.recover_emails)
+        return L.resolve_roster(self.inputs.roster_rows, self.recover_emails, self.policy.person_key)
 
     @cached_property
     def unresolved_people(self) -> DataFrame:
-        return L.unresolved_people(self.unmatched_people, self.recover_emails)
+        return L.unresolved_people(self.unmatched_people, self.recover_emails, self.policy.person_key)
 
     @cached_property
     def link_accounts(self) -> DataFrame:
-        return L.link_accounts(self.resolve_roster, self.directory)
+        return L.link_accounts(self.resolve_roster, self.directory, self.policy.person_key)
 
     @cached_property
     def account_master(self) -> DataFrame:
@@ -149,7 +150,7 @@ class Review:
 
     @cached_property
     def people_without_account(self) -> DataFrame:
-        return L.people_without_account(self.link_accounts)
+        return L.people_without_account(self.link_accounts, self.policy.person_key)
 
     @cached_property
     def backfill_logins(self) -> DataFrame:
@@ -157,11 +158,11 @@ class Review:
 
     @cached_property
     def review_queue(self) -> DataFrame:
-        return L.review_queue(self.unmatched_people, self.account_master)
+        return L.review_queue(self.unmatched_people, self.account_master, self.policy.person_key)
 
     @cached_property
     def review_population(self) -> DataFrame:
-        return L.review_population(self.link_accounts, self.unmatched_people)
+        return L.review_population(self.link_accounts, self.unmatched_people, self.policy.person_key)
 
     @cached_property
     def unowned_accounts(self) -> DataFrame:
@@ -171,15 +172,15 @@ class Review:
 
     @cached_property
     def names_not_in_baseline(self) -> DataFrame:
-        return G.names_not_in_baseline(self.inputs.roster_rows, self.inputs.role_sheet_rows)
+        return G.names_not_in_baseline(self.inputs.roster_rows, self.inputs.role_sheet_rows, self.policy.person_key)
 
     @cached_property
     def membership_flag(self) -> DataFrame:
-        return G.membership_flag(self.review_population, self.inputs.role_sheet_rows)
+        return G.membership_flag(self.review_population, self.inputs.role_sheet_rows, self.policy.person_key)
 
     @cached_property
     def new_hires(self) -> DataFrame:
-        return G.new_hires(self.review_population, self.inputs.role_sheet_rows)
+        return G.new_hires(self.review_population, self.inputs.role_sheet_rows, self.policy.person_key)
 
     @cached_property
     def unknown_titles(self) -> DataFrame:
@@ -187,27 +188,30 @@ class Review:
 
     @cached_property
     def title_changes(self) -> DataFrame:
-        return G.title_changes(self.unknown_titles, self.inputs.role_sheet_rows)
+        return G.title_changes(self.unknown_titles, self.inputs.role_sheet_rows, self.policy.person_key)
 
     @cached_property
     def person_title_differences(self) -> DataFrame:
-        return G.person_title_differences(self.review_population, self.inputs.role_sheet_rows)
+        return G.person_title_differences(self.review_population, self.inputs.role_sheet_rows,
+                                          self.policy.person_key)
 
     @cached_property
     def entitlements(self) -> DataFrame:
-        return G.entitlements(self.review_population, self.policy.group_delimiter)
+        return G.entitlements(self.review_population, self.policy.group_delimiter, self.policy.person_key)
 
     @cached_property
     def retained_entitlements(self) -> DataFrame:
-        return G.retained_entitlements(self.entitlements, self.inputs.role_sheet_rows)
+        return G.retained_entitlements(self.entitlements, self.inputs.role_sheet_rows, self.policy.person_key)
 
     @cached_property
     def added_entitlements(self) -> DataFrame:
-        return G.added_entitlements(self.entitlements, self.inputs.role_sheet_rows, self.new_hires)
+        return G.added_entitlements(self.entitlements, self.inputs.role_sheet_rows, self.new_hires,
+                                    self.policy.person_key)
 
     @cached_property
     def removed_entitlements(self) -> DataFrame:
-        return G.removed_entitlements(self.entitlements, self.inputs.role_sheet_rows, self.review_population)
+        return G.removed_entitlements(self.entitlements, self.inputs.role_sheet_rows, self.review_population,
+                                      self.policy.person_key)
 
     @cached_property
     def entitlement_changes_by_department(self) -> DataFrame:
@@ -305,7 +309,7 @@ class Review:
 
     @cached_property
     def reviewed_accounts(self) -> DataFrame:
-        return X.reviewed_accounts(self.inputs.review_decisions_rows, self.inputs.directory_rows)
+        return X.reviewed_accounts(self.inputs.review_decisions_rows, self.inputs.directory_rows, self.policy.person_key)
 
     @cached_property
     def reviewed_not_found(self) -> DataFrame:
@@ -313,15 +317,15 @@ class Review:
 
     @cached_property
     def upsert_master(self) -> DataFrame:
-        return X.upsert_master(self.account_master, self.reviewed_accounts)
+        return X.upsert_master(self.account_master, self.reviewed_accounts, self.policy.person_key)
 
     @cached_property
     def next_baseline(self) -> DataFrame:
-        return X.next_baseline(self.inputs.roster_rows, self.upsert_master)
+        return X.next_baseline(self.inputs.roster_rows, self.upsert_master, self.policy.person_key)
 
     @cached_property
     def next_period_role_sheet(self) -> DataFrame:
-        return X.next_period_role_sheet(self.upsert_master)
+        return X.next_period_role_sheet(self.upsert_master, self.policy.person_key)
 
     # Hygiene ----------------------------------------------------------------------------------------------
 

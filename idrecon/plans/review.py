@@ -137,7 +137,7 @@ def _conformed_inputs(run: ReviewRun, tables: tuple[str, ...], policy: ReviewPol
     steps["rejected_directory_rows"] = lambda: rejected_directory_rows(raw.directory_raw)
     for t in tables:
         if t not in given:
-            check_raw(spark, run.input_folder, t)
+            check_raw(spark, run.input_folder, t, policy.person_key)
     _run_steps(run, "conformed", steps, on_step)
     conformed = {t: run.read("conformed", f"conformed_{t}") for t in tables}
     return ReviewInputs.from_conformed(conformed, policy)
@@ -203,7 +203,7 @@ def write_csv_reports(run: ReviewRun, reports: tuple[str, ...]) -> dict[str, str
 
 
 def _next_baseline(review: Review, merged: DataFrame) -> DataFrame:
-    return next_baseline(review.inputs.roster_rows, merged)
+    return next_baseline(review.inputs.roster_rows, merged, review.policy.person_key)
 
 
 def run_full_review(spark: SparkSession, input_folder: str, root: str, run_id: str,

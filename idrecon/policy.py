@@ -15,6 +15,7 @@ class ReviewPolicy:
     """Parameters of one periodic access review.
 
     as_of: the review date; cut-offs and day counts are taken against it.
+    person_key: column that tells people apart: their name, or a number that roster, role sheet and decisions carry.
     domain: corporate mail domain; only recovered emails ending in ``@domain`` are kept.
     admin_marker: text that marks an admin login; the owner's login is the admin login with it removed.
     stale_logon_days, stale_password_days: a timestamp strictly before midnight of ``as_of - N days`` is stale.
@@ -25,6 +26,7 @@ class ReviewPolicy:
     """
 
     as_of: dt.date = dt.date(2026, 7, 1)
+    person_key: str = "name"
     domain: str = "staff.example"
     admin_marker: str = "a-"
     stale_logon_days: int = 45

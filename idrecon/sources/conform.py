@@ -39,13 +39,18 @@ def _once(df: DataFrame, distinct: bool) -> DataFrame:
     return df.distinct() if distinct else df
 
 
-def conform_roster(raw: DataFrame, distinct: bool = True) -> DataFrame:
+def _person_key(person: str) -> list[str]:
+    """The select item of a person key other than the name: trimmed, case kept, empty as null."""
+    return [] if person == "name" else [f"{clean_sql(ident(person))} AS {ident(person)}"]
+
+
+def conform_roster(raw: DataFrame, distinct: bool = True, person: str = "name") -> DataFrame:
     """HR roster: one row per distinct raw row; namesakes and rows with null keys are kept.
 
     With ``distinct=False`` exact repeats are not removed; use that form only where a result ignores how
     often a row occurs (key lookups, distinct projections), so the scan can be pruned to the columns needed.
     """
-    r = _once(conform_columns(raw, "roster"), distinct)
+    r = _once(conform_columns(raw, "roster", person), distinct)
     return r.selectExpr(
         f"{person_name_sql('first_name', 'last_name')} AS name",
         f"{norm_sql('email_address')} AS email",
@@ -56,6 +61,7 @@ def conform_roster(raw: DataFrame, distinct: bool = True) -> DataFrame:
         f"{clean_sql('department')} AS department",
         f"{clean_sql('job_functional_area')} AS functional_area",
         f"{clean_sql('office_location')} AS office",
+        *_person_key(person),
     )
 
 
@@ -117,9 +123,10 @@ def rejected_directory_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def conform_role_sheet(raw: DataFrame, group_delimiter: str = ",", distinct: bool = True) -> DataFrame:
+def conform_role_sheet(raw: DataFrame, group_delimiter: str = ",", distinct: bool = True,
+                       person: str = "name") -> DataFrame:
     """Previous review's role sheet, with group lists as arrays. No row is dropped."""
-    r = _once(conform_columns(raw, "role_sheet"), distinct)
+    r = _once(conform_columns(raw, "role_sheet", person), distinct)
     return r.selectExpr(
         f"{norm_sql('name_concat')} AS name",
         f"{norm_sql('email_address')} AS email",
@@ -131,6 +138,7 @@ def conform_role_sheet(raw: DataFrame, group_delimiter: str = ",", distinct: boo
         f"{clean_sql('ad_groups')} AS member_of",
         f"{clean_sql('ad_admin_groups')} AS admin_member_of",
         f"{group_array_sql('ad_groups', group_delimiter)} AS groups",
+        *_person_key(person),
     )
 
 
@@ -142,9 +150,9 @@ def conform_contractors(raw: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
-def conform_review_decisions(raw: DataFrame, distinct: bool = True) -> DataFrame:
+def conform_review_decisions(raw: DataFrame, distinct: bool = True, person: str = "name") -> DataFrame:
     """Reviewers' edited queue: the person's name and the login the reviewer assigned (case kept)."""
-    r = _once(conform_columns(raw, "review_decisions"), distinct)
+    r = _once(conform_columns(raw, "review_decisions", person), distinct)
     return r.selectExpr(
         f"{norm_sql('name')} AS name",
         f"{clean_sql('sam_account_name')} AS sam",
@@ -152,6 +160,7 @@ def conform_review_decisions(raw: DataFrame, distinct: bool = True) -> DataFrame
         f"{norm_sql('email_baseline')} AS email_resolved",
         f"{clean_sql('title')} AS title",
         f"{clean_sql('member_of')} AS member_of",
+        *_person_key(person),
     )
 
 

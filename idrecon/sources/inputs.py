@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idrecon.policy import DEFAULT_POLICY, ReviewPolicy
 from idrecon.sources import conform as C
-from idrecon.sources.schemas import RAW_SCHEMAS, conform_columns
+from idrecon.sources.schemas import RAW_SCHEMAS, conform_columns, raw_schema
 
 INPUT_TABLES = tuple(RAW_SCHEMAS)
 
@@ -22,14 +22,14 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, table: str, person: str = "name") -> DataFrame:
     """Read one raw input with its declared text schema (a column the file lacks reads as null)."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(folder, table))
+    return spark.read.schema(raw_schema(table, person)).parquet(table_path(folder, table))
 
 
-def check_raw(spark: SparkSession, folder: str, table: str) -> None:
+def check_raw(spark: SparkSession, folder: str, table: str, person: str = "name") -> None:
     """Fail when the stored input lacks a required column (reads the file's own schema)."""
-    conform_columns(spark.read.parquet(table_path(folder, table)), table)
+    conform_columns(spark.read.parquet(table_path(folder, table)), table, person)
 
 
 class ReviewInputs:
@@ -68,7 +68,7 @@ class ReviewInputs:
         if table not in self._raw:
             if self._spark is None or self.folder is None:
                 raise ValueError(f"this report needs the {table} input")
-            self._raw[table] = read_raw(self._spark, self.folder, table)
+            self._raw[table] = read_raw(self._spark, self.folder, table, self.policy.person_key)
         return self._raw[table]
 
     def paths(self, *tables: str) -> list[str]:
@@ -101,7 +101,7 @@ class ReviewInputs:
 
     @cached_property
     def roster(self) -> DataFrame:
-        return self._or("roster", lambda: C.conform_roster(self.roster_raw))
+        return self._or("roster", lambda: C.conform_roster(self.roster_raw, person=self.policy.person_key))
 
     @cached_property
     def directory(self) -> DataFrame:
@@ -109,7 +109,8 @@ class ReviewInputs:
 
     @cached_property
     def role_sheet(self) -> DataFrame:
-        return self._or("role_sheet", lambda: C.conform_role_sheet(self.role_sheet_raw, self.policy.group_delimiter))
+        return self._or("role_sheet", lambda: C.conform_role_sheet(
+            self.role_sheet_raw, self.policy.group_delimiter, person=self.policy.person_key))
 
     @cached_property
     def contractors(self) -> DataFrame:
@@ -117,14 +118,16 @@ class ReviewInputs:
 
     @cached_property
     def review_decisions(self) -> DataFrame:
-        return self._or("review_decisions", lambda: C.conform_review_decisions(self.review_decisions_raw))
+        return self._or("review_decisions", lambda: C.conform_review_decisions(
+            self.review_decisions_raw, person=self.policy.person_key))
 
     # The same tables with exact repeats left in: only for uses that ignore how often a row occurs (key
     # lookups, distinct projections, duplicate-insensitive aggregates). They read only the columns used.
 
     @cached_property
     def roster_rows(self) -> DataFrame:
-        return self._or("roster", lambda: C.conform_roster(self.roster_raw, distinct=False))
+        return self._or("roster", lambda: C.conform_roster(
+            self.roster_raw, distinct=False, person=self.policy.person_key))
 
     @cached_property
     def directory_rows(self) -> DataFrame:
@@ -134,7 +137,7 @@ class ReviewInputs:
     @cached_property
     def role_sheet_rows(self) -> DataFrame:
         return self._or("role_sheet", lambda: C.conform_role_sheet(
-            self.role_sheet_raw, self.policy.group_delimiter, distinct=False))
+            self.role_sheet_raw, self.policy.group_delimiter, distinct=False, person=self.policy.person_key))
 
     @cached_property
     def contractors_rows(self) -> DataFrame:
@@ -143,7 +146,7 @@ class ReviewInputs:
     @cached_property
     def review_decisions_rows(self) -> DataFrame:
         return self._or("review_decisions", lambda: C.conform_review_decisions(
-            self.review_decisions_raw, distinct=False))
+            self.review_decisions_raw, distinct=False, person=self.policy.person_key))
 
     @cached_property
     def exclusion_patterns(self) -> DataFrame:

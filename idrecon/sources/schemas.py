@@ -63,16 +63,28 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+# Tables that list people, and so carry the column that tells them apart.
+PEOPLE_TABLES = ("roster", "role_sheet", "review_decisions")
+
+
+def raw_schema(table: str, person: str = "name") -> StructType:
+    """The text schema of a raw input; people tables also have the column ``person`` unless it is the name."""
+    schema = RAW_SCHEMAS[table]
+    keyed = person != "name" and table in PEOPLE_TABLES
+    return StructType([*schema.fields, *_text(person).fields]) if keyed else schema
+
+
 class MissingColumnsError(ValueError):
     """An input lacks a column the review cannot do without."""
 
 
-def conform_columns(df: DataFrame, table: str) -> DataFrame:
+def conform_columns(df: DataFrame, table: str, person: str = "name") -> DataFrame:
     """Project ``df`` onto the raw schema of ``table``: required columns must exist, optional absent
     columns become typed nulls, every value becomes text and the column order is the schema's."""
-    schema = RAW_SCHEMAS[table]
+    schema = raw_schema(table, person)
     present = {c.strip(): c for c in df.columns}
-    missing = [c for c in REQUIRED_COLUMNS[table] if c not in present]
+    required = [*REQUIRED_COLUMNS[table], *schema.fieldNames()[len(RAW_SCHEMAS[table]):]]
+    missing = [c for c in required if c not in present]
     if missing:
         raise MissingColumnsError(f"{table} is missing required columns: {', '.join(missing)}")
     cols = []
