@@ -36,10 +36,7 @@ def full_name(roster_raw: DataFrame) -> DataFrame:
 
 def timestamp_values(directory_raw: DataFrame) -> DataFrame:
     """Each distinct raw timestamp text of the directory export with its parsed value (null if unreadable)."""
-    raw = None
-    for c in DIRECTORY_TIMESTAMP_COLUMNS:
-        col = directory_raw.select(F.col(c).alias("raw"))
-        raw = col if raw is None else raw.unionByName(col)
+    raw = directory_raw.select(F.explode(F.array(*DIRECTORY_TIMESTAMP_COLUMNS)).alias("raw"))
     return raw.where(F.col("raw").isNotNull()).distinct().selectExpr("raw", f"{parse_timestamp_sql('raw')} AS value")
 
 

@@ -69,17 +69,17 @@ def rare_entitlements_for_title(current: DataFrame, min_peers: int, max_share: f
     )
 
 
-def findings_by_department(reports: dict[str, DataFrame], directory: DataFrame) -> DataFrame:
+def findings_by_department(reports: dict[str, DataFrame], findings: DataFrame, directory: DataFrame) -> DataFrame:
     """Number of rows per report and directory department of each row's login (null is its own group).
 
+    ``findings`` holds rows of further reports, each with its ``report``.
     The logins of all reports are tagged and unioned first, then counted per (report, login) on the map side,
     joined once to the departments and summed: one join and two aggregations whatever the number of reports.
     """
     departments = directory.select("sam", "department").where(F.col("sam").isNotNull()).distinct()
-    tagged = None
+    tagged = findings.select("report", "sam")
     for name, rows in reports.items():
-        part = rows.select(F.lit(name).alias("report"), "sam")
-        tagged = part if tagged is None else tagged.unionByName(part)
+        tagged = tagged.unionByName(rows.select(F.lit(name).alias("report"), "sam"))
     per_login = tagged.groupBy("report", "sam").agg(F.count("*").alias("n"))
     return (
         per_login.join(departments, "sam", "left")

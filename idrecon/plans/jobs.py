@@ -3,21 +3,55 @@
 Each function takes a Spark session and a folder holding the raw input tables (``roster.parquet``,
 ``directory_accounts.parquet``, ``role_sheet.parquet``, ``contractors.parquet``,
 ``review_decisions.parquet``, ``exclusion_patterns.parquet``) and returns one report as a DataFrame, with
-the default review policy. Jobs whose report is a durable table (ingests, snapshots) write it under the
-shared work area and return what they wrote.
+the default review policy. Reports that people work from, ingests and snapshots are written as a new table under the
+shared work area, and the job returns what it wrote.
+
+Tables that a report reads several times (unmatched people, the resolved roster, people with their accounts) are stored
+once before the report is planned, so that the directory export is not read and shuffled again for each use.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from idrecon.plans import review as phases
 from idrecon.plans.reports import Review
 from idrecon.sources import csv as CSV
 from idrecon.sources import snapshots as S
-from idrecon.sources.inputs import check_raw, table_path
+from idrecon.sources.inputs import INPUT_TABLES, check_raw, table_path
+
+# Reports by what they read several times: nothing, people, or people with their accounts.
+FROM_INPUTS = (
+    "normalize_key", "full_name", "parse_timestamp", "null_sentinels", "names_not_in_baseline", "unmatched_people",
+    "contractor_accounts", "contractors_without_account", "admin_accounts", "stale_admin_accounts",
+    "contractor_stale_logons", "shared_mailbox_accounts", "disabled_accounts_with_groups", "reviewed_accounts",
+    "reviewed_not_found", "roster_namesakes", "group_membership_counts", "approx_group_membership_counts",
+    "identity_clusters", "role_mining",
+)
+FROM_PEOPLE = (
+    "recover_emails", "resolve_roster", "unresolved_people", "link_accounts", "account_master", "people_without_account",
+    "backfill_logins", "unowned_accounts", "exclude_service_accounts", "orphan_accounts", "people_with_multiple_accounts",
+)
+FROM_LINKS = (
+    "review_queue", "review_population", "new_hires", "unknown_titles", "title_changes", "entitlements",
+    "retained_entitlements", "added_entitlements", "removed_entitlements", "person_title_differences", "membership_flag",
+    "admin_owners", "orphan_admins", "orphan_admin_activity", "privileged_group_holders", "entitlement_changes_by_department",
+    "suggest_accounts_for_queue", "leavers_with_access", "supervisor_access_certification", "upsert_master",
+    "next_baseline", "next_period_role_sheet", "active_accounts", "password_not_required", "stale_logons",
+    "stale_passwords", "password_never_expires", "account_hygiene_flags", "hygiene_reports_with_unused_accounts",
+    "rare_entitlements_for_title", "review_summary_by_department", "predict_role",
+)
+# Reports that people work from, and tables that later runs read.
+WRITTEN = frozenset({
+    "account_master", "review_queue", "new_hires", "title_changes", "added_entitlements", "contractor_accounts",
+    "contractors_without_account", "orphan_accounts", "admin_owners", "orphan_admins", "leavers_with_access",
+    "supervisor_access_certification", "upsert_master", "next_baseline", "next_period_role_sheet",
+    "password_not_required", "stale_logons", "stale_passwords", "password_never_expires",
+})
 
 
 def _review(spark: SparkSession, folder: str) -> Review:
@@ -25,9 +59,15 @@ def _review(spark: SparkSession, folder: str) -> Review:
 
 
 def _report(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """A job that returns the report ``name`` of :class:`Review` without writing it."""
+    """A job that returns the report ``name`` of :class:`Review`."""
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return getattr(_review(spark, folder), name)
+        review = _review(spark, folder)
+        if name in FROM_PEOPLE:
+            review = review.with_people_stored()
+        elif name in FROM_LINKS:
+            review = review.with_links_stored()
+        report = getattr(review, name)
+        return _written(spark, report, folder, name) if name in WRITTEN else report
 
     job.__name__ = job.__qualname__ = name
     return job
@@ -35,15 +75,18 @@ def _report(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 def _ingested(spark: SparkSession, df: DataFrame, folder: str, table: str) -> DataFrame:
     check_raw(spark, folder, table)
-    return _written(spark, df, folder, table, (table,))
+    return _written(spark, df, folder, table)
 
 
-def _written(spark: SparkSession, df: DataFrame, folder: str, table: str, inputs: tuple[str, ...]) -> DataFrame:
+def _written(spark: SparkSession, df: DataFrame, folder: str, table: str) -> DataFrame:
     path = S.write_snapshot(df, S.work_root(spark) + "/tables", table,
-                            inputs=[table_path(folder, t) for t in inputs])
+                            inputs=[table_path(folder, t) for t in INPUT_TABLES])
     return spark.read.parquet(path)
 
 
+globals().update({name: _report(name) for name in (*FROM_INPUTS, *FROM_PEOPLE, *FROM_LINKS)})
+
+
 # Ingest ---------------------------------------------------------------------------------------------------
 
 def ingest_roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,14 +98,14 @@ def ingest_directory_export(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed directory accounts, written as a new table; its quarantine is written beside it."""
     check_raw(spark, folder, "directory_accounts")
     r = _review(spark, folder)
-    _written(spark, r.rejected_directory_rows, folder, "rejected_directory_rows", ("directory_accounts",))
+    _written(spark, r.rejected_directory_rows, folder, "rejected_directory_rows")
     return _ingested(spark, r.directory, folder, "directory_accounts")
 
 
 def rejected_directory_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Echoed header lines and unreadable timestamps of the directory export."""
     r = _review(spark, folder)
-    return _written(spark, r.rejected_directory_rows, folder, "rejected_directory_rows", ("directory_accounts",))
+    return _written(spark, r.rejected_directory_rows, folder, "rejected_directory_rows")
 
 
 def ingest_role_sheet(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,132 +124,6 @@ def ingest_review_decisions(spark: SparkSession, folder: str) -> DataFrame:
     return _ingested(spark, r.review_decisions, folder, "review_decisions")
 
 
-# Key normalisation ----------------------------------------------------------------------------------------
-
-normalize_key = _report("normalize_key")
-full_name = _report("full_name")
-parse_timestamp = _report("parse_timestamp")
-null_sentinels = _report("null_sentinels")
-
-
-# Linking --------------------------------------------------------------------------------------------------
-
-names_not_in_baseline = _report("names_not_in_baseline")
-unmatched_people = _report("unmatched_people")
-recover_emails = _report("recover_emails")
-resolve_roster = _report("resolve_roster")
-unresolved_people = _report("unresolved_people")
-link_accounts = _report("link_accounts")
-
-
-def account_master(spark: SparkSession, folder: str) -> DataFrame:
-    """The account master, written as a new snapshot."""
-    r = _review(spark, folder)
-    return _written(spark, r.account_master, folder, "account_master",
-                    ("roster", "directory_accounts", "role_sheet"))
-
-
-people_without_account = _report("people_without_account")
-backfill_logins = _report("backfill_logins")
-review_queue = _report("review_queue")
-review_population = _report("review_population")
-unowned_accounts = _report("unowned_accounts")
-
-
-# Changes --------------------------------------------------------------------------------------------------
-
-new_hires = _report("new_hires")
-unknown_titles = _report("unknown_titles")
-title_changes = _report("title_changes")
-entitlements = _report("entitlements")
-retained_entitlements = _report("retained_entitlements")
-added_entitlements = _report("added_entitlements")
-removed_entitlements = _report("removed_entitlements")
-person_title_differences = _report("person_title_differences")
-membership_flag = _report("membership_flag")
-
-
-# Accounts -------------------------------------------------------------------------------------------------
-
-contractor_accounts = _report("contractor_accounts")
-contractors_without_account = _report("contractors_without_account")
-exclude_service_accounts = _report("exclude_service_accounts")
-orphan_accounts = _report("orphan_accounts")
-admin_accounts = _report("admin_accounts")
-admin_owners = _report("admin_owners")
-orphan_admins = _report("orphan_admins")
-stale_admin_accounts = _report("stale_admin_accounts")
-contractor_stale_logons = _report("contractor_stale_logons")
-privileged_group_holders = _report("privileged_group_holders")
-people_with_multiple_accounts = _report("people_with_multiple_accounts")
-shared_mailbox_accounts = _report("shared_mailbox_accounts")
-disabled_accounts_with_groups = _report("disabled_accounts_with_groups")
-
-
-orphan_admin_activity = _report("orphan_admin_activity")
-entitlement_changes_by_department = _report("entitlement_changes_by_department")
-suggest_accounts_for_queue = _report("suggest_accounts_for_queue")
-hygiene_reports_with_unused_accounts = _report("hygiene_reports_with_unused_accounts")
-
-
-def leavers_with_access(spark: SparkSession, folder: str) -> DataFrame:
-    """Enabled logins of people who have left, written as a new table."""
-    return _written(spark, _review(spark, folder).leavers_with_access, folder, "leavers_with_access",
-                    ("roster", "directory_accounts", "role_sheet"))
-
-
-def supervisor_access_certification(spark: SparkSession, folder: str) -> DataFrame:
-    """The access each supervisor must confirm, written as a new table."""
-    return _written(spark, _review(spark, folder).supervisor_access_certification, folder,
-                    "supervisor_access_certification",
-                    ("roster", "directory_accounts", "role_sheet", "exclusion_patterns"))
-
-
-# Closing the review ---------------------------------------------------------------------------------------
-
-reviewed_accounts = _report("reviewed_accounts")
-reviewed_not_found = _report("reviewed_not_found")
-
-
-def upsert_master(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged master, written as a new snapshot."""
-    r = _review(spark, folder)
-    return _written(spark, r.upsert_master, folder, "account_master",
-                    ("roster", "directory_accounts", "role_sheet", "review_decisions"))
-
-
-next_baseline = _report("next_baseline")
-
-
-def next_period_role_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    """Next period's role sheet, written as a new snapshot."""
-    r = _review(spark, folder)
-    return _written(spark, r.next_period_role_sheet, folder, "role_sheet",
-                    ("roster", "directory_accounts", "role_sheet", "review_decisions"))
-
-
-# Hygiene --------------------------------------------------------------------------------------------------
-
-active_accounts = _report("active_accounts")
-password_not_required = _report("password_not_required")
-stale_logons = _report("stale_logons")
-stale_passwords = _report("stale_passwords")
-password_never_expires = _report("password_never_expires")
-account_hygiene_flags = _report("account_hygiene_flags")
-
-
-# Aggregates -----------------------------------------------------------------------------------------------
-
-roster_namesakes = _report("roster_namesakes")
-group_membership_counts = _report("group_membership_counts")
-approx_group_membership_counts = _report("approx_group_membership_counts")
-rare_entitlements_for_title = _report("rare_entitlements_for_title")
-identity_clusters = _report("identity_clusters")
-role_mining = _report("role_mining")
-predict_role = _report("predict_role")
-review_summary_by_department = _report("review_summary_by_department")
-
-
 # Whole review phases --------------------------------------------------------------------------------------
 
 def _runs_root(spark: SparkSession) -> str:
@@ -237,8 +154,22 @@ def csv_report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return CSV.read_csv_report(spark, path, table.columns)
 
 
+IN_NAME_ORDER = ("stale_logons", "stale_passwords", "password_never_expires", "upsert_master", "next_baseline")
+
+
+def closing_reports_in_name_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The closing reports that people read from top to bottom, written as CSV in order of name, then login, to a new
+    folder. Returns each written row's place: report, line_number, name and sam."""
+    review, root = _review(spark, folder).with_links_stored(), S.new_snapshot_path(S.work_root(spark) + "/reports", "in_name_order")
+    S.refuse_inputs(root, [table_path(folder, t) for t in INPUT_TABLES])
+    lines = []
+    for name in IN_NAME_ORDER:
+        report = getattr(review, name)
+        path = CSV.write_csv_report(report, f"{root}/{name}", ["name", "sam"])
+        lines.append(CSV.read_csv_lines(spark, path, report.columns).select(F.lit(name).alias("report"), "line_number", "name", "sam"))
+    return reduce(DataFrame.unionByName, lines)
+
+
 def master_snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The account master written to a fresh snapshot (never over an input) and read back."""
-    r = _review(spark, folder)
-    return _written(spark, r.account_master, folder, "account_master",
-                    ("roster", "directory_accounts", "role_sheet"))
+    return _written(spark, _review(spark, folder).with_people_stored().account_master, folder, "account_master")

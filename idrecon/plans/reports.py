@@ -24,7 +24,7 @@ from idrecon.operators import people as P
 from idrecon.policy import DEFAULT_POLICY, ReviewPolicy
 from idrecon.sources import conform as C
 from idrecon.sources.inputs import ReviewInputs
-from idrecon.sources.snapshots import work_root
+from idrecon.sources.snapshots import store
 
 
 class Review:
@@ -36,29 +36,35 @@ class Review:
     """
 
     def __init__(self, inputs: ReviewInputs, master: DataFrame | None = None,
-                 unmatched: DataFrame | None = None, resolved: DataFrame | None = None):
-        """``master``, ``unmatched`` (people) and ``resolved`` (roster) are stored results to build on."""
+                 unmatched: DataFrame | None = None, resolved: DataFrame | None = None,
+                 links: DataFrame | None = None):
+        """``master``, ``unmatched`` (people), ``resolved`` (roster) and ``links`` (people with their accounts) are
+        stored results to build on."""
         self.inputs = inputs
         self.policy: ReviewPolicy = inputs.policy
         self._master = master
         self._unmatched = unmatched
         self._resolved = resolved
+        self._links = links
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, policy: ReviewPolicy = DEFAULT_POLICY) -> "Review":
         return cls(ReviewInputs.from_folder(spark, folder, policy))
 
     def with_people_stored(self) -> "Review":
-        """The same review with its two people tables checkpointed, for reports that read them several times.
-
-        They hold names and emails only. The account links are left as a plan, so that filters on names still
-        reach the people before the join with accounts, which keeps a hot mailbox's accounts out of it.
-        """
-        work_root(self.inputs.directory_rows.sparkSession)
-        unmatched = self.unmatched_people.checkpoint()
-        resolved = Review(self.inputs, unmatched=unmatched).resolve_roster.checkpoint()
+        """The same review with its two people tables stored, for reports that read them several times. They hold
+        keys, names and emails only."""
+        unmatched = store(self.unmatched_people, "unmatched_people")
+        resolved = store(Review(self.inputs, unmatched=unmatched).resolve_roster, "resolve_roster")
         return Review(self.inputs, self._master, unmatched, resolved)
 
+    def with_links_stored(self) -> "Review":
+        """The same review with its people and their accounts stored. People and accounts meet by mailbox once, the
+        only join with a very frequent key; whatever a report does next reads the result."""
+        people = self.with_people_stored()
+        links = store(people.link_accounts, "link_accounts")
+        return Review(self.inputs, self._master, people.unmatched_people, people.resolve_roster, links)
+
     # Conformed inputs -------------------------------------------------------------------------------------
 
     @property
@@ -140,6 +146,8 @@ class Review:
 
     @cached_property
     def link_accounts(self) -> DataFrame:
+        if self._links is not None:
+            return self._links
         return L.link_accounts(self.resolve_roster, self.directory, self.policy.person_key)
 
     @cached_property
@@ -216,9 +224,9 @@ class Review:
     @cached_property
     def entitlement_changes_by_department(self) -> DataFrame:
         """People who gained or lost each group, per department."""
-        i, staged = self.inputs, self.with_people_stored()
-        return G.entitlement_changes_by_department(staged.added_entitlements, staged.entitlements, i.role_sheet_rows,
-                                                   staged.review_population, i.directory_rows)
+        i = self.inputs
+        return G.entitlement_changes_by_department(self.added_entitlements, self.entitlements, i.role_sheet_rows,
+                                                   self.review_population, i.directory_rows)
 
     # Accounts ---------------------------------------------------------------------------------------------
 
@@ -380,16 +388,14 @@ class Review:
 
     @cached_property
     def review_summary_by_department(self) -> DataFrame:
-        staged = self.with_people_stored()
-        reports = {name: getattr(staged, name) for name in SUMMARISED_REPORTS}
-        return N.findings_by_department(reports, self.inputs.directory_rows)
-
+        reports = {name: getattr(self, name) for name in SUMMARISED_REPORTS}
+        hygiene = H.hygiene_findings(self.active_accounts, self.account_master, self.policy)
+        return N.findings_by_department(reports, hygiene, self.inputs.directory_rows)
 
     @cached_property
     def identity_clusters(self) -> DataFrame:
         return Q.identity_clusters(self.inputs.directory_rows, self.policy.admin_marker)
 
-
     @cached_property
     def role_mining(self) -> DataFrame:
         return M.role_bundles(self.inputs.directory_rows)
@@ -399,8 +405,5 @@ class Review:
         return M.predict_role(self.review_population, self.inputs.role_sheet_rows, self.inputs.directory_rows)
 
 
-# Reports counted per department in the review summary.
-SUMMARISED_REPORTS = (
-    "new_hires", "title_changes", "added_entitlements", "stale_logons", "stale_passwords",
-    "password_never_expires",
-)
+# Reports counted per department in the review summary, beside the logon and password findings.
+SUMMARISED_REPORTS = ("new_hires", "title_changes", "added_entitlements")

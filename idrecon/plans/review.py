@@ -10,12 +10,16 @@ A run lives in one folder under a shared root: ``conformed/<input>``, ``reports/
 marker is written only after the step's table is fully written. Restarting a run with the same id keeps
 completed steps, rewrites any partial output in place and never appends twice, so an interrupted run ends
 with the same reports as an uninterrupted one.
+
+The accounts and the master are stored by login, the roster and the role sheet by person, all in the same number of
+buckets. Reports that bring them together on these keys shuffle neither side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +31,7 @@ from idrecon.policy import DEFAULT_POLICY, ReviewPolicy
 from idrecon.sources import snapshots as S
 from idrecon.sources.csv import write_csv_report
 from idrecon.sources.conform import rejected_directory_rows
-from idrecon.sources.inputs import INPUT_TABLES, ReviewInputs, check_raw, table_path
+from idrecon.sources.inputs import INPUT_TABLES, ReviewInputs, check_raw, read_raw, table_path
 
 PHASE_ONE_REPORTS = (
     "review_queue", "new_hires", "title_changes", "added_entitlements", "contractor_accounts",
@@ -42,6 +46,9 @@ PHASE_TWO_INPUTS = ("roster", "directory_accounts", "review_decisions")
 
 COUNTS_SCHEMA = StructType([StructField("report", StringType(), False), StructField("row_count", LongType(), False)])
 
+# A marker also tells how the step's table is stored: by which key, in how many buckets.
+MARKER_SCHEMA = StructType([*COUNTS_SCHEMA.fields, StructField("key", StringType()), StructField("buckets", LongType())])
+
 # Called after each step with its name and row count; a caller may use it for progress reporting.
 StepCallback = Callable[[str, int], None]
 
@@ -56,7 +63,9 @@ class ReviewRun:
         self.input_paths = [table_path(input_folder, t) for t in INPUT_TABLES]
         S.refuse_inputs(self.path, self.input_paths + [input_folder])
         # An empty marker table, so the marker folder exists from the start of a run.
-        spark.createDataFrame([], COUNTS_SCHEMA).coalesce(1).write.mode("ignore").parquet(self._marker("_start"))
+        spark.createDataFrame([], MARKER_SCHEMA).coalesce(1).write.mode("ignore").parquet(self._marker("_start"))
+        self._layouts: dict[str, tuple[str, int]] = {}
+        self.completed()
 
     def _marker(self, step: str) -> str:
         return f"{self.path}/_completed/{step}"
@@ -66,23 +75,38 @@ class ReviewRun:
 
     def completed(self) -> dict[str, int]:
         """Completed steps and their row counts (a handful of marker rows)."""
-        rows = self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.path}/_completed/*").collect()
+        rows = self.spark.read.schema(MARKER_SCHEMA).parquet(f"{self.path}/_completed/*").collect()
+        self._layouts.update({r.report: (r.key, r.buckets) for r in rows if r.key})
         return {r.report: r.row_count for r in rows}
 
-    def write_step(self, kind: str, name: str, df: DataFrame) -> int:
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets of all tables stored by key, from the size of the directory export."""
+        if self._layouts:
+            return next(iter(self._layouts.values()))[1]
+        return 1 + read_raw(self.spark, self.input_folder, "directory_accounts").count() // S.ROWS_PER_BUCKET
+
+    def write_step(self, kind: str, name: str, df: DataFrame, key: str | None = None) -> int:
         """Write one table (replacing any partial earlier attempt), then record it as complete."""
         target = self.table_path(kind, name)
         # The row count is observed while the table is written, so counting costs no second pass.
         written = Observation(f"rows_{name}")
-        S.write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), target, self.input_paths,
-                      mode="overwrite")
+        counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        if key:
+            S.write_by_key(counted, target, key, self.buckets, self.input_paths)
+            self._layouts[name] = (key, self.buckets)
+        else:
+            S.write_table(counted, target, self.input_paths, mode="overwrite")
         count = written.get["rows"]
-        marker = self.spark.createDataFrame([(name, count)], COUNTS_SCHEMA)
+        marker = self.spark.createDataFrame([(name, count, key, self.buckets if key else None)], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").parquet(self._marker(name))
         return count
 
     def read(self, kind: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(kind, name))
+        path = self.table_path(kind, name)
+        if name in self._layouts:
+            return S.read_by_key(self.spark, path, *self._layouts[name])
+        return self.spark.read.parquet(path)
 
     def counts(self, names: tuple[str, ...]) -> DataFrame:
         done = self.completed()
@@ -96,17 +120,19 @@ CONCURRENT_STEPS = 4
 
 
 def _run_steps(run: ReviewRun, kind: str, steps: dict[str, Callable[[], DataFrame]],
-               on_step: StepCallback | None, concurrency: int = CONCURRENT_STEPS) -> None:
-    done = run.completed()
+               on_step: StepCallback | None, concurrency: int = CONCURRENT_STEPS,
+               keys: dict[str, str] | None = None) -> None:
+    """Write the tables that are not complete yet; ``keys`` gives the key of those stored by one."""
+    done, keys = run.completed(), keys or {}
     pending = {name: build for name, build in steps.items() if name not in done}
     if len(pending) <= 1 or concurrency <= 1:
         for name, build in pending.items():
-            count = run.write_step(kind, name, build())
+            count = run.write_step(kind, name, build(), keys.get(name))
             if on_step is not None:
                 on_step(name, count)
         return
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        futures = {pool.submit(lambda n=name, b=build: run.write_step(kind, n, b())): name
+        futures = {pool.submit(lambda n=name, b=build: run.write_step(kind, n, b(), keys.get(n))): name
                    for name, build in pending.items()}
         try:
             for future in as_completed(futures):
@@ -138,7 +164,9 @@ def _conformed_inputs(run: ReviewRun, tables: tuple[str, ...], policy: ReviewPol
     for t in tables:
         if t not in given:
             check_raw(spark, run.input_folder, t, policy.person_key)
-    _run_steps(run, "conformed", steps, on_step)
+    _run_steps(run, "conformed", steps, on_step, keys={
+        "conformed_directory_accounts": "sam", "conformed_roster": policy.person_key,
+        "conformed_role_sheet": policy.person_key})
     conformed = {t: run.read("conformed", f"conformed_{t}") for t in tables}
     return ReviewInputs.from_conformed(conformed, policy)
 
@@ -153,14 +181,16 @@ def run_review(spark: SparkSession, input_folder: str, root: str, run_id: str,
     """
     run = ReviewRun(spark, root, run_id, input_folder)
     review = Review(_conformed_inputs(run, PHASE_ONE_INPUTS, policy, on_step, given))
-    # Who is unmatched and which email each person has are found once; both tables hold names and emails only.
+    # Who is unmatched, which email each person has and which accounts are theirs are found once.
     _run_steps(run, "people", {"unmatched_people": lambda: review.unmatched_people}, on_step)
     review = Review(review.inputs, unmatched=run.read("people", "unmatched_people"))
     _run_steps(run, "people", {"resolve_roster": lambda: review.resolve_roster}, on_step)
     people = {"unmatched": review.unmatched_people, "resolved": run.read("people", "resolve_roster")}
     review = Review(review.inputs, **people)
-    # The master is written first and read back, so every report that joins it shares one copy.
-    _run_steps(run, "reports", {"account_master": lambda: review.account_master}, on_step)
+    _run_steps(run, "people", {"link_accounts": lambda: review.link_accounts}, on_step)
+    people["links"] = run.read("people", "link_accounts")
+    review = Review(review.inputs, **people)
+    _run_steps(run, "reports", {"account_master": lambda: review.account_master}, on_step, keys={"account_master": "sam"})
     review = Review(review.inputs, run.read("reports", "account_master"), **people)
     steps = {name: (lambda n=name: getattr(review, n)) for name in PHASE_ONE_REPORTS if name != "account_master"}
     _run_steps(run, "reports", steps, on_step)
@@ -197,9 +227,12 @@ def close_review(spark: SparkSession, input_folder: str, root: str, run_id: str,
 
 
 def write_csv_reports(run: ReviewRun, reports: tuple[str, ...]) -> dict[str, str]:
-    """Write finished reports of a run as CSV that reviewers can open and edit; returns each one's new folder."""
+    """Write finished reports of a run as CSV that reviewers can open and edit, in order of name, then login; returns
+    each one's new folder."""
     folder = f"{run.path}/csv/{S.snapshot_id()}"
-    return {name: write_csv_report(run.read("reports", name), f"{folder}/{name}") for name in reports}
+    tables = {name: run.read("reports", name) for name in reports}
+    return {name: write_csv_report(table, f"{folder}/{name}", [c for c in ("name", "sam") if c in table.columns])
+            for name, table in tables.items()}
 
 
 def _next_baseline(review: Review, merged: DataFrame) -> DataFrame:

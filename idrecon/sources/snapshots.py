@@ -9,6 +9,7 @@ executor can reach.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import tempfile
 import uuid
@@ -16,6 +17,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from idrecon.functions.columns import ident, sql_string
+
+ROWS_PER_BUCKET = 250_000
+
 
 class UnsafeTargetError(ValueError):
     """A write target that is one of the job's inputs."""
@@ -73,6 +78,37 @@ def write_table(df: DataFrame, path: str, inputs: Iterable[str] = (), mode: str
     return path
 
 
+def _table_name(path: str) -> str:
+    return "idrecon_" + hashlib.sha256(path.encode()).hexdigest()[:24]
+
+
+def write_by_key(df: DataFrame, path: str, key: str, buckets: int, inputs: Iterable[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet, dealt to files by the hash of ``key``, replacing what an earlier attempt left at ``path``.
+
+    Tables written with the same number of buckets join on their keys, or count by them, without a shuffle. One task
+    reads all rows of a key, so this is for keys that few rows share: logins and people, not mailboxes.
+    """
+    refuse_inputs(path, inputs)
+    rows = df.repartition(buckets, key)
+    rows.write.mode("overwrite").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(_table_name(path))
+    return df.sparkSession.table(_table_name(path))
+
+
+def read_by_key(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame:
+    """Read what :func:`write_by_key` wrote, also in another session."""
+    name = _table_name(path)
+    columns = ", ".join(f"{ident(f.name)} {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY ({ident(key)}) "
+              f"SORTED BY ({ident(key)}) INTO {buckets} BUCKETS LOCATION {sql_string(path)}")
+    return spark.table(name)
+
+
 def write_snapshot(df: DataFrame, root: str, table: str, inputs: Iterable[str] = ()) -> str:
     """Write ``df`` as a new snapshot of ``table`` under ``root``; earlier snapshots stay readable."""
     return write_table(df, new_snapshot_path(root, table), inputs)
+
+
+def store(df: DataFrame, table: str) -> DataFrame:
+    """``df`` written once as a new snapshot in the shared work area, to be read as often as needed."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_snapshot(df, f"{work_root(spark)}/tables", table))
