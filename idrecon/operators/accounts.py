@@ -2,21 +2,23 @@
 
 Exclusion patterns are literal, unanchored substrings read from the configuration table: ``login`` patterns
 mark logins that are not personal accounts, ``admin_name`` patterns mark admin accounts whose person name is
-a service. Pattern lists are configuration; they become one literal array that every row is tested against,
-instead of a join.
+a service. A short list becomes one literal array that every row is tested against. For a long one, the substrings of
+each distinct text that have the length of a pattern are joined with the patterns, so the cost does not grow with the
+number of patterns times the number of rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idrecon.functions.columns import before_cutoff, contains_any, days_since, group_array
 from idrecon.operators.joins import having_key, lacking_key, left_join
 
 ACCOUNT_REPORT = ["name", "sam", "display_name", "email", "title", "member_of"]
+TESTED_PATTERNS = 200  # with more patterns than this, a join costs less than testing each row
 ADMIN = ["admin_sam", "sam", "admin_name", "admin_email", "admin_member_of"]
 
 
@@ -25,6 +27,28 @@ def patterns_for(patterns: DataFrame, scope: str) -> list[str]:
     return sorted(r.pattern for r in patterns.where(F.col("scope") == scope).select("pattern").distinct().collect())
 
 
+def texts_containing(df: DataFrame, column: str, patterns: list[str], lower: bool = False) -> DataFrame:
+    """The distinct texts of ``column`` that contain any pattern as a literal substring, found by an equality join."""
+    wanted = df.sparkSession.createDataFrame([(p,) for p in set(patterns)], "piece string")
+    lengths = F.array(*[F.lit(n) for n in sorted({len(p) for p in patterns})])
+    text = F.lower(column) if lower else F.col(column)
+
+    def pieces(length: Column) -> Column:
+        starts = F.when(F.length(text) >= length, F.sequence(F.lit(1), F.length(text) - length + 1))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.substr(text, at, length))
+
+    texts = df.select(column).where(F.col(column).isNotNull()).distinct()
+    cut = texts.select(column, F.explode(F.array_distinct(F.flatten(F.transform(lengths, pieces)))).alias("piece"))
+    return cut.join(wanted, "piece", "left_semi").select(column).distinct()
+
+
+def lacking_patterns(df: DataFrame, column: str, patterns: list[str], lower: bool = False) -> DataFrame:
+    """The rows whose ``column`` contains none of the patterns; a null contains nothing."""
+    if len(set(patterns)) <= TESTED_PATTERNS:
+        return df.where(~contains_any(column, patterns, lower))
+    return lacking_key(df, texts_containing(df, column, patterns, lower), column)
+
+
 def contractor_accounts(directory: DataFrame, contractors: DataFrame) -> DataFrame:
     """Accounts whose email is on the vendor contractor list."""
     return having_key(directory.where(F.col("email").isNotNull()), contractors, "email").select(*ACCOUNT_REPORT)
@@ -37,7 +61,7 @@ def contractors_without_account(contractors: DataFrame, directory: DataFrame) ->
 
 def exclude_service_accounts(accounts: DataFrame, login_patterns: list[str]) -> DataFrame:
     """Accounts whose lower-cased login contains none of the non-personal login patterns."""
-    return accounts.where(~contains_any("sam", login_patterns, lower=True))
+    return lacking_patterns(accounts, "sam", login_patterns, lower=True)
 
 
 def orphan_accounts(kept: DataFrame, contractors: DataFrame) -> DataFrame:
@@ -50,8 +74,7 @@ def orphan_accounts(kept: DataFrame, contractors: DataFrame) -> DataFrame:
 
 def _admin_rows(directory: DataFrame, admin_name_patterns: list[str], marker: str) -> DataFrame:
     is_admin = F.col("sam").contains(F.lit(marker))
-    service = F.col("name").isNotNull() & contains_any("name", admin_name_patterns)
-    return directory.where(is_admin & ~service).withColumns({
+    return lacking_patterns(directory.where(is_admin), "name", admin_name_patterns).withColumns({
         "admin_sam": F.col("sam"),
         "admin_name": F.col("name"),
         "admin_email": F.col("email"),

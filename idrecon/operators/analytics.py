@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Sketch size of the approximate holder counts: 2^16 registers, a relative standard error near 0.4%.
-# Small groups stay in the sketch's exact list and set modes.
 HLL_LG_CONFIG_K = 16
+# Groups with up to this many holders are counted exactly. A sketch that finds a tenth more than that is 25 standard
+# errors away from such a group.
+EXACT_HOLDERS = 100
 
 
 def roster_namesakes(roster: DataFrame) -> DataFrame:
@@ -36,13 +38,18 @@ def group_membership_counts(directory: DataFrame) -> DataFrame:
 
 
 def approx_group_membership_counts(directory: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
-    """Estimated distinct holders per group from mergeable HyperLogLog sketches: one pass, no shuffle of
-    (group, login) pairs. Groups with few holders are counted exactly by the sketch's coupon lists."""
-    return (
-        _holdings(directory)
-        .groupBy("group_name")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("sam", lg_config_k)).cast("double").alias("accounts_estimate"))
-    )
+    """Distinct holders per group: estimated from mergeable HyperLogLog sketches, exact for small groups.
+
+    Sketches need one pass and no shuffle of (group, login) pairs. The pairs of small groups are then counted one by
+    one; there are at most about a hundred for each such group, however large the directory is.
+    """
+    holdings = _holdings(directory)
+    estimates = holdings.groupBy("group_name").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("sam", lg_config_k)).cast("double").alias("accounts_estimate"))
+    small = F.col("accounts_estimate") <= EXACT_HOLDERS * 1.1
+    exact = holdings.join(estimates.where(small).select("group_name"), "group_name", "left_semi").distinct()
+    counted = exact.groupBy("group_name").agg(F.count("*").cast("double").alias("accounts_estimate"))
+    return estimates.where(~small).unionByName(counted)
 
 
 def rare_entitlements_for_title(current: DataFrame, min_peers: int, max_share: float) -> DataFrame:

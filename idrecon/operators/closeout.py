@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idrecon.operators.joins import key_set, lacking_key, upsert
+from idrecon.operators.joins import lacking_key, upsert
 from idrecon.operators.linking import ACCOUNT, person_columns
 
 
@@ -62,16 +62,3 @@ def next_period_role_sheet(merged: DataFrame, person: str = "name") -> DataFrame
         "title",
         F.col("member_of").alias("ad_groups"),
     ).distinct()
-
-
-def merge_decision_batch(state: DataFrame, decisions_so_far: DataFrame, batch: DataFrame,
-                         directory: DataFrame) -> DataFrame:
-    """Next merged master after one batch of decisions.
-
-    Only names that a decision of ``batch`` found an account for change: all their rows are replaced by the
-    looked-up accounts of every decision so far for those names (decisions of one name accumulate).
-    Applying the same batch to the same state again gives the same result.
-    """
-    touched = key_set(reviewed_accounts(batch, directory), "name")
-    replacement = reviewed_accounts(decisions_so_far.join(touched, "name", "left_semi"), directory)
-    return lacking_key(state, touched, "name").unionByName(replacement).distinct()

@@ -7,8 +7,7 @@ newer change times, is processed like any other, and repeats are removed with st
 (or on a digest of the whole raw row for the ingest), which grows with the number of accounts, not with
 time.
 
-Reference tables (the resolved roster, the account master) are static DataFrames computed from the fixed
-inputs; they are joined to each micro-batch as stream-static joins.
+Reports that depend on who owns an account are in :mod:`idrecon.streaming.live`.
 """
 
 from __future__ import annotations
@@ -17,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from idrecon.functions.columns import before_cutoff, contains_any, days_since
+from idrecon.functions.columns import contains_any
 from idrecon.policy import ReviewPolicy
 from idrecon.sources import conform as C
+from idrecon.sources.csv import read_export
 from idrecon.sources.schemas import DIRECTORY_RAW
 
 INGEST_COLUMNS = [
@@ -33,7 +33,30 @@ def directory_stream(spark: SparkSession, source: str, files_per_batch: int | No
     reader = spark.readStream.schema(DIRECTORY_RAW)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return reader.parquet(source).select(*DIRECTORY_RAW.fieldNames())  # without columns that folders stand for
+
+
+def start_export_reader(spark: SparkSession, source: str, out: str, checkpoint: str, headers: dict[str, str] | None = None,
+                        preamble_lines: int = 1, files_per_batch: int = 100, available_now: bool = True) -> StreamingQuery:
+    """Read directory exports in CSV as they arrive in ``source`` and write their rows to ``out`` for
+    :func:`directory_stream`.
+
+    The stream itself carries file names only. Each batch's files are read by Spark's CSV reader, after a look at each
+    one's header and encoding, as in :func:`idrecon.sources.csv.read_export`. A replayed batch replaces its own rows.
+    """
+    # Only the names are used, so no file's content is loaded here.
+    files = (
+        spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+        .option("maxFilesPerTrigger", files_per_batch).load(source).select("path")
+    )
+
+    def read(batch: DataFrame, batch_id: int) -> None:
+        paths = [r.path for r in batch.collect()]
+        if paths:
+            rows = read_export(batch.sparkSession, paths, "directory_accounts", headers, preamble_lines)
+            rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    return _trigger(files.writeStream.foreachBatch(read).option("checkpointLocation", checkpoint), available_now).start()
 
 
 def with_row_digest(raw: DataFrame) -> DataFrame:
@@ -41,15 +64,16 @@ def with_row_digest(raw: DataFrame) -> DataFrame:
     return raw.withColumn("row_digest", F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256))
 
 
-def ingest_batch(rows: DataFrame, group_delimiter: str = ",") -> tuple[DataFrame, DataFrame]:
+def ingest_batch(rows: DataFrame, group_delimiter: str = ",",
+                 columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Conformed rows and quarantined rows of one batch of distinct raw rows."""
-    conformed = C.conform_directory(rows, group_delimiter, distinct=False).select(*INGEST_COLUMNS)
+    conformed = C.conform_directory(rows, group_delimiter, distinct=False).select(*columns or INGEST_COLUMNS)
     return conformed, C.rejected_directory_rows(rows)
 
 
 def start_directory_ingest(raw: DataFrame, out: str, checkpoint: str, policy: ReviewPolicy,
-                           available_now: bool = True) -> StreamingQuery:
-    """Conform directory rows as files arrive.
+                           available_now: bool = True, columns: list[str] | None = None) -> StreamingQuery:
+    """Conform directory rows as files arrive; ``columns`` are the conformed columns to write.
 
     Exact repeats are dropped with state keyed on the row digest, so a row repeated in a later batch is
     written once. Each batch is written to ``out/rows/batch=<id>`` and ``out/rejected/batch=<id>`` by
@@ -58,7 +82,7 @@ def start_directory_ingest(raw: DataFrame, out: str, checkpoint: str, policy: Re
     unique = with_row_digest(raw).dropDuplicates(["row_digest"]).drop("row_digest")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        conformed, rejected = ingest_batch(batch, policy.group_delimiter)
+        conformed, rejected = ingest_batch(batch, policy.group_delimiter, columns)
         conformed.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
 
@@ -66,17 +90,6 @@ def start_directory_ingest(raw: DataFrame, out: str, checkpoint: str, policy: Re
     return _trigger(writer, available_now).start()
 
 
-def unowned_accounts_stream(raw: DataFrame, resolved: DataFrame, group_delimiter: str = ",") -> DataFrame:
-    """Accounts whose email belongs to no resolved roster person, once per login."""
-    rows = C.conform_directory(raw, group_delimiter, distinct=False).where(F.col("email").isNotNull())
-    owners = resolved.select("email").where(F.col("email").isNotNull()).distinct()
-    return (
-        rows.join(owners, "email", "left_anti")
-        .dropDuplicates(["sam"])
-        .select("sam", "name", "display_name", "email", "title", "member_of", "enabled")
-    )
-
-
 def admin_accounts_stream(raw: DataFrame, admin_name_patterns: list[str], marker: str = "a-",
                           group_delimiter: str = ",") -> DataFrame:
     """Admin logins as they arrive, once per admin login (each row decides its own status)."""
@@ -95,21 +108,6 @@ def admin_accounts_stream(raw: DataFrame, admin_name_patterns: list[str], marker
     )
 
 
-def stale_logons_stream(raw: DataFrame, master: DataFrame, policy: ReviewPolicy) -> DataFrame:
-    """Stale logons of master accounts as directory rows arrive; a repeated row is reported once."""
-    rows = (
-        C.conform_directory(raw, policy.group_delimiter, distinct=False)
-        .where(F.col("last_logon").isNotNull() & before_cutoff("last_logon", policy.logon_cutoff))
-        .select("sam", "last_logon")
-        .dropDuplicates(["sam"])
-    )
-    owners = master.select("sam", "name", "email", "title").where(F.col("sam").isNotNull())
-    return rows.join(owners, "sam", "inner").select(
-        "name", "sam", "email", "title", "last_logon",
-        days_since("last_logon", policy.as_of).alias("days_since_logon"),
-    )
-
-
 def start_append(report: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append a report stream to Parquet files; the file sink's log makes each batch land exactly once."""
     writer = (
