@@ -8,12 +8,15 @@ joined, each hit fixing how the item lies along the document. Around the hits th
 compared position by position, and a passage counts as leaked when at least ``SIMILARITY`` of some
 ``PASSAGE_WORDS`` words in a row agree (all words of an item shorter than that).
 
-Items of fewer than ``ITEM_WORDS`` words are not searched for. Missing texts count as empty. Documents without a
-doc_id are never reported and never dropped.
+Items of fewer than ``ITEM_WORDS`` words must stand in the text word for word: one seed reads all of their words.
+Missing texts count as empty, and items without words are not searched for. Documents without a doc_id are never reported
+and never dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,21 +37,21 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
 
 
-def seeds(words: Column) -> Column:
+def seeds(words: Column, masks: Sequence[str] = MASKS) -> Column:
     """The seeds of the windows at each word, one for each mask; null where a window passes the end."""
 
     def seed(words: Column, at: Column, number: int) -> Column:
-        read = [F.get(words, at + F.lit(i)) for i, mark in enumerate(MASKS[number]) if mark == "1"]
-        return F.when(at + F.lit(len(MASKS[number])) <= F.size(words), F.xxhash64(F.lit(number), *read))
+        read = [F.get(words, at + F.lit(i)) for i, mark in enumerate(masks[number]) if mark == "1"]
+        return F.when(at + F.lit(len(masks[number])) <= F.size(words), F.xxhash64(F.lit(masks[number]), *read))
 
     return once(words, lambda words: F.flatten(F.transform(
-        words, lambda _, at: F.array(*(seed(words, at, number) for number in range(len(MASKS)))))))
+        words, lambda _, at: F.array(*(seed(words, at, number) for number in range(len(masks)))))))
 
 
-def _windows(texts: DataFrame, key: str, words: Column, at: str) -> DataFrame:
+def _windows(texts: DataFrame, key: str, words: Column, at: str, masks: Sequence[str] = MASKS) -> DataFrame:
     """A row for each seed: the key, the word ``at`` which its window begins, and ``seed``."""
-    placed = texts.select(key, F.posexplode(seeds(words)).alias("place", "seed")).where(F.col("seed").isNotNull())
-    return placed.select(key, F.floor(F.col("place") / len(MASKS)).cast("int").alias(at), "seed")
+    placed = texts.select(key, F.posexplode(seeds(words, masks)).alias("place", "seed")).where(F.col("seed").isNotNull())
+    return placed.select(key, F.floor(F.col("place") / len(masks)).cast("int").alias(at), "seed")
 
 
 def _sum(flags: Column) -> Column:
@@ -63,12 +66,17 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     once and reported under the smallest item_id.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).groupBy("words").agg(
-        F.min("item_id").alias("item_id")).where(F.col("item_id").isNotNull() & (F.size("words") >= ITEM_WORDS))
-    known = _windows(items, "item_id", F.col("words"), "item_at")
+        F.min("item_id").alias("item_id")).where(F.col("item_id").isNotNull() & (F.size("words") > 0))
+    known = _windows(items.where(F.size("words") >= ITEM_WORDS), "item_id", F.col("words"), "item_at")
+    # Seeds of whole short items, one mask for each length that occurs.
+    short = items.where(F.size("words") < ITEM_WORDS)
+    whole = ["1" * row["size"] for row in short.select(F.size("words").alias("size")).distinct().collect()]
+    for mask in whole:
+        known = known.unionByName(_windows(short.where(F.size("words") == len(mask)), "item_id", F.col("words"), "item_at", [mask]))
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    placed = _windows(texts, "doc_id", word_hashes(F.col("text")), "at")
+    placed = _windows(texts, "doc_id", word_hashes(F.col("text")), "at", [*MASKS, *sorted(whole)])
     hits = placed.join(known, "seed").select(
         "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
 

@@ -99,6 +99,15 @@ def test_leaks_are_found_wherever_the_allowed_words_are_replaced(spark):
     assert {(r.doc_id, r.item_id) for r in found} == expected
 
 
+def test_short_items_are_found_word_for_word(spark):
+    words = prose(90, 5).split()
+    benchmark = spark.createDataFrame([(size, " ".join(words[:size])) for size in range(6)], "item_id long, text string")
+    rows = [(size, prose(91, 30) + " " + " ".join(words[:size]) + " " + prose(92, 30), None, "") for size in range(6)]
+    rows.append((9, " ".join([words[1], words[2], "other", words[4]]), None, ""))
+    found = decontaminate.leaked_passages(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(doc, item) for doc in range(1, 6) for item in range(1, doc + 1)}
+
+
 def test_mix_comes_near_targets(documents, nothing):
     taken, sizes, targets = mixing.mix_by_source(documents)
     rows = taken.collect()
@@ -123,6 +132,21 @@ def test_shards_are_even_and_gapless(documents, nothing):
     assert len(rows) == documents.count() and sharding.shard_by_size(nothing).count() == 0
 
 
+def test_shards_do_not_depend_on_the_number_of_ranges(spark):
+    rows = [(i, prose(i // 10, 20 + i // 10 % 30), None, "") for i in range(4000)] + [(5000 + i, "common " * 40, None, "") for i in range(900)]
+    documents, found = spark.createDataFrame(rows, SCHEMA).repartition(4), []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("8", "700"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        found.append({r.doc_id: r for r in sharding.shard_by_size(documents).collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+    for start in range(0, 4000, 10):  # copies stay together, the common text is spread
+        assert len({found[0][i].shard for i in range(start, start + 10)}) == 1
+    sizes = np.bincount([r.shard for r in found[0].values()], [r.size for r in found[0].values()])
+    assert len(sizes) == 16 and sizes.max() - sizes.min() < 0.12 * sizes.mean()
+
+
 def test_coded_ids_come_back():
     draw = np.random.default_rng(1)
     for ids in ([], [7], draw.integers(0, 65536, 5000), draw.zipf(1.4, 4097) % 50000, np.tile([1, 2, 60000], 2000)):
