@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from idrecon.llm.decontaminate import leaked_passages
 from idrecon.llm.language_model import log_likelihoods
-from idrecon.llm.lines import remove_widespread_lines
+from idrecon.llm.lines import recurring_lines, remove_widespread_lines
 from idrecon.llm.mixing import mix_by_source
 from idrecon.llm.quality import learn_quality, quality
 from idrecon.llm.sharding import shard_by_size
@@ -71,6 +71,11 @@ def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
     return remove_widespread_lines(_table(spark, folder, "documents"))
 
 
+def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that recur on five sites or more, with their counts."""
+    return recurring_lines(_table(spark, folder, "documents"))
+
+
 def syncmer_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and its likeness to an edited copy and to another document."""
     return edited_likeness(_table(spark, folder, "documents"))

@@ -46,6 +46,36 @@ def widespread_lines(documents: DataFrame, site: str = "source", min_sites: int
     return likely.where(F.col("sites") > limit * (1 + NEAR)).select("line").unionByName(exact.select("line"))
 
 
+def recurring_lines(documents: DataFrame, site: str = "source", min_sites: int = 5) -> DataFrame:
+    """The lines that stand on at least ``min_sites`` sites, for people to review: (line, sites, documents, occurrences).
+
+    Outer spaces, tabs, carriage returns and no-break spaces do not count, nor do empty lines. Documents without a site
+    count among the documents only. Lines are first counted by site, so a line's rows never meet in one task.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r\u00a0")))
+    held = documents.select(F.col(site).alias("site"), F.filter(lines, lambda line: line != "").alias("lines"))
+    once_each = held.select("site", F.explode(F.array_distinct("lines")).alias("line")).groupBy("site", "line").agg(
+        F.count("*").alias("documents"), F.lit(0).cast("long").alias("occurrences"))
+    each = held.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(
+        F.lit(0).cast("long").alias("documents"), F.count("*").alias("occurrences"))
+    return once_each.unionByName(each).groupBy("site", "line").agg(
+        F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences")).groupBy("line").agg(
+        F.count("site").alias("sites"), F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"),
+    ).where(F.col("sites") >= min_sites)
+
+
+# Reference SQL (DuckDB) of recurring_lines over a table ``documents``.
+RECURRING_LINES_SQL = """
+WITH held AS (
+  SELECT doc_id, source, unnest(list_transform(string_split(text, chr(10)),
+    lambda l: trim(l, ' ' || chr(9) || chr(13) || chr(160)))) AS line
+  FROM documents
+)
+SELECT line, count(DISTINCT source) AS sites, count(DISTINCT doc_id) AS documents, count(*) AS occurrences
+FROM held WHERE line <> '' GROUP BY line HAVING count(DISTINCT source) >= 5
+"""
+
+
 def remove_widespread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """(doc_id, text, removed_lines) of every document, its other lines in order."""
     spread = widespread_lines(documents, site, min_sites)

@@ -21,6 +21,31 @@ CLASSES = WORD_CLASSES + ENDINGS
 STATES = 16
 
 
+# A task has one core. Products up to this many steps are left to it by the linear algebra library; larger ones would be
+# spread over threads that wait for each other.
+SMALL_PRODUCT = 1 << 17
+
+
+def _product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights``, a few rows at a time."""
+    few = SMALL_PRODUCT // weights.size
+    if len(rows) <= few:
+        return rows @ weights
+    found = np.empty((len(rows), weights.shape[1]), np.float32)
+    for start in range(0, len(rows), few):
+        np.matmul(rows[start : start + few], weights, out=found[start : start + few])
+    return found
+
+
+def _slope(states: np.ndarray, error: np.ndarray) -> np.ndarray:
+    """``states.T @ error``, a few rows at a time."""
+    few = SMALL_PRODUCT // (states.shape[1] * error.shape[1])
+    total = states[:few].T @ error[:few]
+    for start in range(few, len(states), few):
+        total += states[start : start + few].T @ error[start : start + few]
+    return total
+
+
 def symbol_class(symbols: np.ndarray) -> np.ndarray:
     return np.where(symbols < WORDS, symbols // CLASS_WORDS, symbols - WORDS + WORD_CLASSES)
 
@@ -55,6 +80,11 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
 
 
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    shares = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    return shares / shares.sum(axis=-1, keepdims=True)
+
+
 @dataclass
 class Network:
     """Weights: ``inputs`` gives each symbol's part in the update gate, the reset gate and the new state."""
@@ -86,7 +116,7 @@ class Network:
 
     def step(self, before: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after the symbols, and the gates that led to it."""
-        given, carried = self.inputs[symbols], before @ self.state
+        given, carried = self.inputs[symbols], _product(before, self.state)
         gates = _sigmoid(given[:, : 2 * STATES] + carried[:, : 2 * STATES])
         update, reset = gates[:, :STATES], gates[:, STATES:]
         new = np.tanh(given[:, 2 * STATES :] + reset * carried[:, 2 * STATES :])
@@ -103,9 +133,9 @@ class Network:
 
     def log_probabilities(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural log probability of each symbol, given the state before it."""
-        found = _log_softmax(states @ self.classes + self.class_bias)[np.arange(symbols.size), symbol_class(symbols)]
+        found = _log_softmax(_product(states, self.classes) + self.class_bias)[np.arange(symbols.size), symbol_class(symbols)]
         for number, at in self.by_class(symbols):
-            among = _log_softmax(states[at] @ self.words[number] + self.word_bias[number])
+            among = _log_softmax(_product(states[at], self.words[number]) + self.word_bias[number])
             found[at] += among[np.arange(at.size), symbols[at] % CLASS_WORDS]
         return found
 
@@ -177,19 +207,19 @@ def train(texts: Sequence[np.ndarray], start: Network, epochs: int = 2, count: i
 def _output_slopes(network: Network, states: np.ndarray, symbols: np.ndarray) -> tuple[dict, np.ndarray]:
     """Gradients of the mean loss: of the output weights, and of each state."""
     size = symbols.size
-    error = np.exp(_log_softmax(states @ network.classes + network.class_bias))
+    error = _softmax(_product(states, network.classes) + network.class_bias)
     error[np.arange(size), symbol_class(symbols)] -= 1
     error /= size
-    back = error @ network.classes.T
-    slopes = {"classes": states.T @ error, "class_bias": error.sum(axis=0),
+    back = _product(error, network.classes.T)
+    slopes = {"classes": _slope(states, error), "class_bias": error.sum(axis=0),
               "words": np.zeros_like(network.words), "word_bias": np.zeros_like(network.word_bias)}
     for number, at in network.by_class(symbols):
-        error = np.exp(_log_softmax(states[at] @ network.words[number] + network.word_bias[number]))
+        error = _softmax(_product(states[at], network.words[number]) + network.word_bias[number])
         error[np.arange(at.size), symbols[at] % CLASS_WORDS] -= 1
         error /= size
-        slopes["words"][number] = states[at].T @ error
+        slopes["words"][number] = _slope(states[at], error)
         slopes["word_bias"][number] = error.sum(axis=0)
-        back[at] += error @ network.words[number].T
+        back[at] += _product(error, network.words[number].T)
     return slopes, back
 
 
@@ -198,6 +228,7 @@ def _state_slopes(network: Network, symbols: np.ndarray, states: np.ndarray, kee
     """Gradients of the recurrent weights, from the last step of a window to its first."""
     inputs, carried_slope = np.zeros_like(network.inputs), np.zeros_like(network.state)
     later = np.zeros_like(states[0])
+    by_symbol = np.empty((*symbols.shape, 3 * STATES), np.float32)
     for i in reversed(range(len(symbols))):
         update, reset, new, carried = trace[i]
         before = states[i]
@@ -205,8 +236,12 @@ def _state_slopes(network: Network, symbols: np.ndarray, states: np.ndarray, kee
         update_slope = later * (before - new) * update * (1 - update)
         reset_slope = new_slope * carried * reset * (1 - reset)
         given = np.concatenate([update_slope, reset_slope, new_slope], axis=1) * (symbols[i] >= 0)[:, None]
-        np.add.at(inputs, np.maximum(symbols[i], 0), given)
+        by_symbol[i] = given
         given[:, 2 * STATES :] *= reset
-        carried_slope += before.T @ given
-        later = (later * update + given @ network.state.T + back[i]) * keep[i][:, None]
+        carried_slope += _slope(before, given)
+        later = (later * update + _product(given, network.state.T) + back[i]) * keep[i][:, None]
+    order = np.argsort(symbols, axis=None, kind="stable")
+    found, first = np.unique(symbols.ravel()[order], return_index=True)
+    sums = np.add.reduceat(by_symbol.reshape(-1, 3 * STATES)[order], first)
+    inputs[found[found >= 0]] = sums[found >= 0]
     return {"inputs": inputs, "state": carried_slope}
