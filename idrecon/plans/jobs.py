@@ -43,13 +43,13 @@ FROM_LINKS = (
     "suggest_accounts_for_queue", "leavers_with_access", "supervisor_access_certification", "upsert_master",
     "next_baseline", "next_period_role_sheet", "active_accounts", "password_not_required", "stale_logons",
     "stale_passwords", "password_never_expires", "account_hygiene_flags", "hygiene_reports_with_unused_accounts",
-    "rare_entitlements_for_title", "review_summary_by_department", "predict_role",
+    "rare_entitlements_for_title", "review_summary_by_department", "predict_role", "review_outcome",
 )
 # Reports that people work from, and tables that later runs read.
 WRITTEN = frozenset({
     "account_master", "review_queue", "new_hires", "title_changes", "added_entitlements", "contractor_accounts",
     "contractors_without_account", "orphan_accounts", "admin_owners", "orphan_admins", "leavers_with_access",
-    "supervisor_access_certification", "upsert_master", "next_baseline", "next_period_role_sheet",
+    "supervisor_access_certification", "upsert_master", "next_baseline", "next_period_role_sheet", "review_outcome",
     "password_not_required", "stale_logons", "stale_passwords", "password_never_expires",
 })
 

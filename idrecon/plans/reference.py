@@ -81,6 +81,7 @@ STEPS: tuple[tuple[str, str], ...] = (
     ("operators", "supervisor_access_certification"),
     ("operators", "suggest_accounts_for_queue"),
     ("operators", "closing_reports_in_name_order"),
+    ("operators", "review_outcome"),
     ("operators", "roster_namesakes"),
     ("operators", "group_membership_counts"),
     ("operators", "rare_entitlements_for_title"),

@@ -20,6 +20,7 @@ from idrecon.operators import hygiene as H
 from idrecon.functions import keys as K
 from idrecon.operators import linking as L
 from idrecon.operators import mining as M
+from idrecon.operators import outcome as O
 from idrecon.operators import people as P
 from idrecon.policy import DEFAULT_POLICY, ReviewPolicy
 from idrecon.sources import conform as C
@@ -335,6 +336,12 @@ class Review:
     def next_period_role_sheet(self) -> DataFrame:
         return X.next_period_role_sheet(self.upsert_master, self.policy.person_key)
 
+    @cached_property
+    def review_outcome(self) -> DataFrame:
+        """Findings that the reviewers' decisions resolved, left open or brought up."""
+        return O.review_outcome(self.inputs.roster_rows, self.orphan_accounts, self.admin_accounts, self.account_master,
+                                self.upsert_master)
+
     # Hygiene ----------------------------------------------------------------------------------------------
 
     @cached_property
