@@ -339,8 +339,9 @@ class Review:
     @cached_property
     def review_outcome(self) -> DataFrame:
         """Findings that the reviewers' decisions resolved, left open or brought up."""
+        merged = store(self.upsert_master.select("name", "sam"), "merged_owners")
         return O.review_outcome(self.inputs.roster_rows, self.orphan_accounts, self.admin_accounts, self.account_master,
-                                self.upsert_master)
+                                merged)
 
     # Hygiene ----------------------------------------------------------------------------------------------
 
