@@ -45,12 +45,14 @@ FROM_LINKS = (
     "stale_passwords", "password_never_expires", "account_hygiene_flags", "hygiene_reports_with_unused_accounts",
     "rare_entitlements_for_title", "review_summary_by_department", "predict_role", "review_outcome",
 )
+# Reports that combine so many others that the conformed accounts are stored too.
+FROM_ACCOUNTS = ("account_worklist", "access_by_reporting_line")
 # Reports that people work from, and tables that later runs read.
 WRITTEN = frozenset({
     "account_master", "review_queue", "new_hires", "title_changes", "added_entitlements", "contractor_accounts",
     "contractors_without_account", "orphan_accounts", "admin_owners", "orphan_admins", "leavers_with_access",
     "supervisor_access_certification", "upsert_master", "next_baseline", "next_period_role_sheet", "review_outcome",
-    "password_not_required", "stale_logons", "stale_passwords", "password_never_expires",
+    "password_not_required", "stale_logons", "stale_passwords", "password_never_expires", "account_worklist",
 })
 
 
@@ -66,6 +68,8 @@ def _report(name: str) -> Callable[[SparkSession, str], DataFrame]:
             review = review.with_people_stored()
         elif name in FROM_LINKS:
             review = review.with_links_stored()
+        elif name in FROM_ACCOUNTS:
+            review = review.with_accounts_stored().with_links_stored()
         report = getattr(review, name)
         return _written(spark, report, folder, name) if name in WRITTEN else report
 
@@ -84,7 +88,7 @@ def _written(spark: SparkSession, df: DataFrame, folder: str, table: str) -> Dat
     return spark.read.parquet(path)
 
 
-globals().update({name: _report(name) for name in (*FROM_INPUTS, *FROM_PEOPLE, *FROM_LINKS)})
+globals().update({name: _report(name) for name in (*FROM_INPUTS, *FROM_PEOPLE, *FROM_LINKS, *FROM_ACCOUNTS)})
 
 
 # Ingest ---------------------------------------------------------------------------------------------------

@@ -82,6 +82,8 @@ STEPS: tuple[tuple[str, str], ...] = (
     ("operators", "suggest_accounts_for_queue"),
     ("operators", "closing_reports_in_name_order"),
     ("operators", "review_outcome"),
+    ("operators", "account_worklist"),
+    ("operators", "access_by_reporting_line"),
     ("operators", "roster_namesakes"),
     ("operators", "group_membership_counts"),
     ("operators", "rare_entitlements_for_title"),

@@ -7,9 +7,10 @@ computed until an action runs; Spark's optimizer then prunes what a report does
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from idrecon.operators import accounts as A
 from idrecon.operators import analytics as N
@@ -22,6 +23,8 @@ from idrecon.operators import linking as L
 from idrecon.operators import mining as M
 from idrecon.operators import outcome as O
 from idrecon.operators import people as P
+from idrecon.operators import reporting_line as R
+from idrecon.operators import worklist as W
 from idrecon.policy import DEFAULT_POLICY, ReviewPolicy
 from idrecon.sources import conform as C
 from idrecon.sources.inputs import ReviewInputs
@@ -52,6 +55,11 @@ class Review:
     def from_folder(cls, spark: SparkSession, folder: str, policy: ReviewPolicy = DEFAULT_POLICY) -> "Review":
         return cls(ReviewInputs.from_folder(spark, folder, policy))
 
+    def with_accounts_stored(self) -> "Review":
+        """The same review with its conformed accounts stored, for reports that combine many others."""
+        inputs = self.inputs.replaced(directory_accounts=store(self.directory, "conformed_accounts"))
+        return Review(inputs, self._master, self._unmatched, self._resolved, self._links)
+
     def with_people_stored(self) -> "Review":
         """The same review with its two people tables stored, for reports that read them several times. They hold
         keys, names and emails only."""
@@ -375,6 +383,29 @@ class Review:
     def account_hygiene_flags(self) -> DataFrame:
         return H.account_hygiene_flags(self.directory, self.account_master, self.policy)
 
+    # Across reports ---------------------------------------------------------------------------------------
+
+    @cached_property
+    def _hygiene_findings(self) -> DataFrame:
+        """(sam, finding) of the four logon and password reports."""
+        found = H.hygiene_findings(self.active_accounts, self.account_master, self.policy)
+        return found.select("sam", F.col("report").alias("finding")).unionByName(
+            self.password_not_required.select("sam", F.lit("password_not_required").alias("finding")))
+
+    @cached_property
+    def account_worklist(self) -> DataFrame:
+        """One row per login to act on, with its findings in all reports and its owners."""
+        findings = reduce(DataFrame.unionByName, (
+            getattr(self, report).select(F.col(login).alias("sam"), F.lit(report).alias("finding"))
+            for report, login in WORKLIST_REPORTS.items()), self._hygiene_findings)
+        return W.account_worklist(findings, self.admin_accounts, self.account_master, self.inputs.directory_rows)
+
+    @cached_property
+    def access_by_reporting_line(self) -> DataFrame:
+        """People, logins and weak logins in each supervisor's whole reporting line."""
+        return R.access_by_reporting_line(self.inputs.roster_rows, self.account_master, self.admin_owners,
+                                          self._hygiene_findings)
+
     # Aggregates -------------------------------------------------------------------------------------------
 
     @cached_property
@@ -415,3 +446,8 @@ class Review:
 
 # Reports counted per department in the review summary, beside the logon and password findings.
 SUMMARISED_REPORTS = ("new_hires", "title_changes", "added_entitlements")
+# Reports whose logins are on the worklist, beside the logon and password findings, with the column that holds the login.
+WORKLIST_REPORTS = {
+    "leavers_with_access": "sam", "orphan_accounts": "sam", "orphan_admins": "admin_sam", "stale_admin_accounts": "admin_sam",
+    "disabled_accounts_with_groups": "sam", "contractor_stale_logons": "sam",
+}

@@ -63,6 +63,10 @@ class ReviewInputs:
     def from_folder(cls, spark: SparkSession, folder: str, policy: ReviewPolicy = DEFAULT_POLICY) -> "ReviewInputs":
         return cls(policy=policy, spark=spark, folder=folder)
 
+    def replaced(self, **conformed: DataFrame) -> "ReviewInputs":
+        """The same inputs with some conformed tables given, keyed by input name."""
+        return ReviewInputs(self._raw, self.policy, self._spark, self.folder, self._conformed | conformed)
+
     def raw(self, table: str) -> DataFrame:
         """The raw input ``table`` projected onto its declared text schema."""
         if table not in self._raw:

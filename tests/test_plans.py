@@ -28,7 +28,8 @@ def plan(df):
 
 def test_no_report_scans_the_directory_export_often(large, data_dir):
     review = Review.from_folder(large, str(data_dir / "sf0.001"))
-    stored = {jobs.FROM_INPUTS: review, jobs.FROM_PEOPLE: review.with_people_stored(), jobs.FROM_LINKS: review.with_links_stored()}
+    stored = {jobs.FROM_INPUTS: review, jobs.FROM_PEOPLE: review.with_people_stored(), jobs.FROM_LINKS: review.with_links_stored(),
+              jobs.FROM_ACCOUNTS: review.with_accounts_stored().with_links_stored()}
     runs_at_once = {"identity_clusters", "role_mining", "predict_role"}  # these compute before they return
     scans = {name: len(re.findall("FileScan[^\n]*directory_accounts", plan(getattr(of, name))))
              for names, of in stored.items() for name in names if name not in runs_at_once}
