@@ -1,11 +1,11 @@
 """Text quality without labels: weak heuristics, their accuracies, and a linear scorer that learns from both.
 
 Each heuristic votes a text good, poor or abstains. How far each can be trusted is estimated by expectation
-maximisation from how the heuristics agree over all documents: only the counts of vote patterns are needed. The
-pattern's posterior probability then labels a bounded sample, on which a linear scorer over hashed word shapes is
+maximisation from how the heuristics agree over all documents and sources: only the counts of vote patterns are needed.
+The pattern's posterior probability then labels a bounded sample, on which a linear scorer over hashed word shapes is
 trained. The scorer sees finer signs than the heuristics, and it also judges texts on which all of them abstain.
 
-Missing and empty texts score as the scorer's bias says.
+Missing and empty texts score as the scorer's bias says. Documents without a source count as one source.
 """
 
 from __future__ import annotations
@@ -26,10 +26,18 @@ from idrecon.sources.snapshots import work_root
 
 BUCKETS = 1 << 14
 SAMPLE_DOCUMENTS = 4000
-# The share of good texts on which a heuristic is expected to vote poor.
+# Where a source says little, good texts are expected to set off a heuristic this rarely. The expectation weighs as much
+# as so many documents and this share of the source's own.
 FALSE_ALARMS = 0.001
+PRIOR_DOCUMENTS, PRIOR_SHARE = 100, 0.5
+# How much more the overall share of poor texts counts for a source than its own.
+LEVELLING = 2
+# Sources with at least this share of all documents have false alarms of their own; the others share theirs.
+SOURCE_SHARE = 0.001
 GOOD, POOR, ABSTAIN = 1, 0, -1
 
+Pattern = tuple[str | None, tuple[int, ...]]  # source and votes
+
 _DIGITS = bytes.maketrans(b"123456789", b"000000000")
 _SHAPES = bytes.maketrans(bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)),
                           b"A" * 26 + b"a" * 26 + b"a" * 128)
@@ -65,28 +73,40 @@ def votes(text: str | None) -> list[int]:
     return [GOOD if value <= good else POOR if value >= poor else ABSTAIN for value, good, poor in measures]
 
 
-def posteriors(patterns: Mapping[tuple[int, ...], int], rounds: int = 100) -> dict[tuple[int, ...], float]:
-    """The probability that a text with each vote pattern is good, with the heuristics' accuracies fitted to the
-    counts of all patterns.
+def posteriors(patterns: Mapping[Pattern, int], rounds: int = 200) -> dict[Pattern, float]:
+    """The probability that a text of each source and vote pattern is good, with the heuristics' accuracies fitted to
+    the counts of all patterns.
 
-    A heuristic is described by how often it votes poor on poor texts and on good ones, where it votes at all; votes
-    are taken as independent given the quality. That good texts rarely set a heuristic off is given as strong
-    prior knowledge, else flaws that come together would be taken for the only ones.
+    How often each set of flaws marks a poor text is the same for all sources, while the share of poor texts varies
+    somewhat between them. How often each heuristic votes poor on good texts is estimated for every source, so a flaw
+    that is far more frequent in one source than in others is taken for that source's style. A flaw that is as frequent
+    everywhere stays a flaw. Texts without a flaw count as good.
     """
     if not patterns:
         return {}
-    table, weight = np.array(list(patterns)), np.array(list(patterns.values()), float)
-    poor, cast = table == POOR, table != ABSTAIN
-    # Heuristics look for different flaws, so to start with any flaw seen marks a text.
-    good = np.where(poor.any(axis=1), 0.02, 0.98)
-    prior = 20 * weight.sum()
+    names = {source: i for i, source in enumerate(dict.fromkeys(source for source, _ in patterns))}
+    at = np.array([names[source] for source, _ in patterns])
+    table, weight = np.array([votes for _, votes in patterns]), np.array(list(patterns.values()), float)
+    poor, cast = (table == POOR).astype(float), (table != ABSTAIN).astype(float)
+    flaws = (poor @ (1 << np.arange(table.shape[1]))).astype(int)  # the set of heuristics that voted poor, as bits
+
+    def by_source(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(names), values.shape[1]))
+        np.add.at(sums, at, values)
+        return sums
+
+    documents = by_source(weight[:, None])
+    prior = PRIOR_DOCUMENTS + PRIOR_SHARE * documents
+    good = np.where(flaws > 0, 0.02, 0.98)
     for _ in range(rounds):
-        odds = np.log((weight @ good + 1) / (weight @ (1 - good) + 1)) * np.ones(len(table))
-        alarm = ((weight * good) @ poor + FALSE_ALARMS * prior) / ((weight * good) @ cast + prior)
-        hit = ((weight * (1 - good)) @ poor + 0.5) / ((weight * (1 - good)) @ cast + 1)
-        odds += poor @ np.log(alarm / hit) + (cast & ~poor) @ np.log((1 - alarm) / (1 - hit))
-        good = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
-    return {tuple(map(int, row)): float(p) for row, p in zip(table, good, strict=True)}
+        bad = weight * (1 - good) * (flaws > 0)
+        kinds = np.bincount(flaws, bad) / max(bad.sum(), 1e-9)
+        level = (by_source(bad[:, None]) / documents + LEVELLING * bad.sum() / weight.sum())[at, 0] / (1 + LEVELLING)
+        sure = (weight * good)[:, None]
+        alarm = ((by_source(sure * poor) + FALSE_ALARMS * prior) / (by_source(sure * cast) + prior))[at]
+        likely = np.exp((poor * np.log(alarm) + (cast - poor) * np.log(1 - alarm)).sum(axis=1)) * (1 - level)
+        good = np.where(flaws > 0, likely / (likely + level * kinds[flaws] + 1e-300), 0.98)
+    return {pattern: float(p) for pattern, p in zip(patterns, good, strict=True)}
 
 
 def shape_buckets(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +149,7 @@ def fit(examples: Iterable[tuple[str, float]], epochs: int = 20, rate: float = 0
     return QualityModel(weights, float(bias))
 
 
-def learn_quality(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> QualityModel:
+def learn_quality(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS, source: str = "source") -> QualityModel:
     """Estimate the heuristics over all documents, then train the scorer on about ``sample`` of them."""
     work_root(documents.sparkSession)
 
@@ -137,13 +157,18 @@ def learn_quality(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Quali
     def vote(texts: pd.Series) -> pd.Series:
         return texts.map(votes)
 
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    counted = texts.select(vote("text").alias("votes")).groupBy("votes").count().collect()  # at most 3**7 patterns
-    good = posteriors({tuple(row["votes"]): row["count"] for row in sorted(counted)})
-    share = min(1.0, sample / max(1, sum(row["count"] for row in counted)))
+    texts = documents.select("doc_id", whole_text().alias("text"), F.coalesce(F.col(source), F.lit("")).alias("source"))
+    counted = texts.select("source", vote("text").alias("votes")).groupBy("source", "votes").count().checkpoint()
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    large = F.broadcast(counted.groupBy("source").agg(F.sum("count").alias("count")).where(  # at most 1 / SOURCE_SHARE rows
+        F.col("count") >= SOURCE_SHARE * total).select("source", F.col("source").alias("named")))
+    patterns = counted.join(large, "source", "left").groupBy("named", "votes").agg(F.sum("count").alias("count")).collect()
+    good = posteriors({(row["named"], tuple(row["votes"])): row["count"] for row in sorted(
+        patterns, key=lambda row: (row["named"] or "", row["named"] is None, row["votes"]))})
+    share = min(1.0, sample / max(1, total))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(13)), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
-    rows = sorted(row["text"] for row in texts.where(drawn).select("text").collect())
-    return fit((text, good[tuple(votes(text))]) for text in rows)
+    rows = texts.where(drawn).join(large, "source", "left").select("text", "named").collect()
+    return fit(sorted((row["text"], good[row["named"], tuple(votes(row["text"]))]) for row in rows))
 
 
 def quality(model: QualityModel, text: Column) -> Column:

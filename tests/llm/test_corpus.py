@@ -218,14 +218,42 @@ def test_quality_tells_junk_without_labels():
     poor = ["!!! ".join(prose(i, 60).upper().split()) for i in range(10)] + ["spam " * 90 for _ in range(6)]
     patterns: dict = {}
     for text in good + poor:
-        patterns[tuple(quality.votes(text))] = patterns.get(tuple(quality.votes(text)), 0) + 1
+        pattern = ("site", tuple(quality.votes(text)))
+        patterns[pattern] = patterns.get(pattern, 0) + 1
     known = quality.posteriors(patterns)
-    model = quality.fit([(text, known[tuple(quality.votes(text))]) for text in good + poor])
+    model = quality.fit([(text, known["site", tuple(quality.votes(text))]) for text in good + poor])
     assert all(model.score(prose(i, 100)) > 0.5 for i in range(500, 520))
     assert all(model.score("!!! ".join(prose(i, 60).upper().split())) < 0.5 for i in range(520, 525))
     assert 0 <= model.score(None) <= 1
 
 
+@pytest.mark.parametrize("size", [1, 1000])
+@pytest.mark.parametrize("heuristic", range(7))
+def test_a_source_s_style_is_learned_as_false_alarms(heuristic, size):
+    clean = (quality.GOOD,) * 7
+    flawed = [clean[:i] + (quality.POOR,) + clean[i + 1 :] for i in range(7)]
+    patterns = {(f"s{i}", clean): 900 * size for i in range(10)} | {
+        (f"s{i}", votes): (10 + (i + j) % 5) * size for i in range(10) for j, votes in enumerate(flawed)}
+    usual = {("hot", votes): 50 * size for votes in flawed}
+    found = quality.posteriors(patterns | usual | {("hot", clean): 500 * size, ("hot", flawed[heuristic]): 4200 * size})
+    assert found.pop(("hot", flawed[heuristic])) > 0.9
+    # Everywhere else the same vote still marks a poor text, also if the large source has none at all.
+    for others in (found, quality.posteriors(patterns | {("hot", clean): 5000 * size})):
+        assert all((good < 0.5) == (votes != clean) for (_, votes), good in others.items())
+
+
+def test_quality_is_learned_over_a_table_with_odd_rows(spark, nothing):
+    junk = ["!!! ".join(prose(i, 60).upper().split()) for i in range(30)]
+    rows = [(i, prose(i, 80), f"s{i % 4}" if i % 9 else None, "x") for i in range(300)]
+    rows += [(1000 + i, text, f"s{i % 4}", "x") for i, text in enumerate(junk)] + [(2000, None, None, None), (2001, "", "s1", "")] * 2
+    documents = spark.createDataFrame(rows, SCHEMA)
+    scored = documents.select("doc_id", quality.quality(quality.learn_quality(documents), documents["text"]).alias("score")).collect()
+    assert len(scored) == len(rows)
+    assert all((r.score < 0.5) == (r.doc_id >= 1000) for r in scored if r.doc_id < 2000)
+    empty = nothing.select("doc_id", quality.quality(quality.learn_quality(nothing), nothing["text"]))
+    assert empty.count() == 0
+
+
 def test_word_frequencies_of_the_language_model_are_exact(documents, rows):
     from pyspark.sql import functions as F
 
