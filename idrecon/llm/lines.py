@@ -20,6 +20,9 @@ SHORT_FACTOR = 2
 # Estimates within this share of the limit are counted exactly; the sketches' own error is about 3 %.
 NEAR = 0.25
 _SKETCH_BITS = 10
+# Up to so many line hashes are sent to every task. Longer lists are joined by a shuffle, each line in several parts.
+BROADCAST_LINES = 1_000_000
+PARTS = 64
 
 
 def _line_hash(line: Column) -> Column:
@@ -34,15 +37,24 @@ def _lines(documents: DataFrame, *columns: str) -> DataFrame:
     return documents.select(*columns, F.explode(F.array_distinct(F.array_compact(hashes))).alias("line"))
 
 
+def _among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows (doc_id, line and others) whose line is ``wanted``, without one task reading all rows of a line."""
+    if wanted.count() <= BROADCAST_LINES:
+        return lines.join(F.broadcast(wanted), "line", "left_semi")
+    parts = wanted.select("line", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    dealt = lines.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(PARTS)))
+    return dealt.join(parts, ["line", "part"], "left_semi").drop("part")
+
+
 def widespread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes ``line`` of the lines that stand on at least ``min_sites`` sites, short ones on more."""
     work_root(documents.sparkSession)
-    seen = _lines(documents.select("text", F.coalesce(F.col(site), F.lit("")).alias("site")), "site")
+    seen = _lines(documents.select("doc_id", "text", F.coalesce(F.col(site), F.lit("")).alias("site")), "doc_id", "site")
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_SKETCH_BITS)))
     limit = F.when(F.col("line").bitwiseAND(F.lit(1)) == 1, min_sites * SHORT_FACTOR).otherwise(min_sites)
     likely = seen.groupBy("line").agg(sites.alias("sites")).where(F.col("sites") >= limit * (1 - NEAR)).checkpoint()
     near = likely.where(F.col("sites") <= limit * (1 + NEAR)).select("line")
-    exact = seen.join(near, "line", "left_semi").distinct().groupBy("line").count().where(F.col("count") >= limit)
+    exact = _among(seen, near).select("site", "line").distinct().groupBy("line").count().where(F.col("count") >= limit)
     return likely.where(F.col("sites") > limit * (1 + NEAR)).select("line").unionByName(exact.select("line"))
 
 
@@ -78,8 +90,8 @@ FROM held WHERE line <> '' GROUP BY line HAVING count(DISTINCT source) >= 5
 
 def remove_widespread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """(doc_id, text, removed_lines) of every document, its other lines in order."""
-    spread = widespread_lines(documents, site, min_sites)
-    found = _lines(documents, "doc_id").join(spread, "line").groupBy("doc_id").agg(
+    spread = widespread_lines(documents, site, min_sites).checkpoint()
+    found = _among(_lines(documents, "doc_id"), spread).groupBy("doc_id").agg(
         F.collect_set("line").alias("removed")).withColumnRenamed("doc_id", "found_id")
     texts = documents.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
     kept = F.filter(F.split("text", "\n"), lambda line: ~F.coalesce(

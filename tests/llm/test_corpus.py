@@ -178,6 +178,24 @@ def test_a_passage_shared_by_long_texts_always_counts(spark):
     assert all(0.005 < r.likeness < 0.02 for r in found)
 
 
+@pytest.mark.parametrize("broadcast", [0, lines.BROADCAST_LINES])
+def test_lines_go_by_the_number_of_their_sites(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(lines, "BROADCAST_LINES", broadcast)
+    draw = random.Random(8)
+    pool = [f"a line numbered {i}" for i in range(40)] + [f"short {i}" for i in range(20)] + ["", "  "]
+    rows = [(i, "\n".join(draw.choices(pool[: 5 + i % 58], k=draw.randrange(12))), f"s{draw.randrange(25)}" if i % 11 else None, "")
+            for i in range(400)] + [(1000, None, "s1", ""), (1000, None, "s1", "")]
+    sites: dict = {}
+    for _, text, site, _ in rows:
+        for line in (text or "").split("\n"):
+            sites.setdefault(line.strip(), set()).add(site)
+    gone = {line for line, on in sites.items() if line and len(on) >= (8 if len(line.split()) > 2 else 16)}
+    assert 0 < len(gone) < len(sites) - 1
+    found = lines.remove_widespread_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text or "") for r in found) == sorted(
+        (i, "\n".join(line for line in (text or "").split("\n") if line.strip() not in gone)) for i, text, *_ in rows)
+
+
 def test_only_widespread_lines_go(spark, nothing):
     rows = [(i, f"own line number {i}\nshared by all sites\nok\nshared by few sites" if i < 7 else
              f"own line number {i}\nshared by all sites", f"s{i}", "") for i in range(12)] + [(99, None, None, "")]
