@@ -22,9 +22,10 @@ from idrecon.sources.snapshots import work_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents that are more likely toxic than not; the model learns from the folder's labels."""
+    """Reject documents that are more likely toxic than not; the model learns from the folder's labels. Without labels
+    it finds all equally likely, and all documents stay."""
     model = learn_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.where(toxicity(model, F.col("text")) < 0.5)
+    return docs.where(toxicity(model, F.col("text")) <= 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
