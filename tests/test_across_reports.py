@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+from pathlib import Path
+
 from scenario import review
 
 from idrecon.operators.reporting_line import access_by_reporting_line, reporting_lines
+from idrecon.sources.snapshots import work_root
 
 
 def test_worklist_has_every_finding_of_a_login_once(spark):
@@ -49,3 +52,17 @@ def test_access_counts_shared_logins_once_and_leaves_supervisors_out(spark):
     weak = spark.createDataFrame([("s1",), ("s1",), ("s4",), ("s5",)], "sam string")
     found = {tuple(r) for r in access_by_reporting_line(roster, master, admins, weak).collect()}
     assert found == {("bo", 3, 3, 3, 1, 2), ("di", 1, 3, 3, 2, 1), ("flo", 0, 0, 0, 0, 0)}
+
+
+def test_deep_lines_are_not_stored_person_by_person(spark):
+    """A chain of 60 has 1,770 pairs of a person and a supervisor above, with 1,000 letters each here."""
+    def stored():
+        return sum(f.stat().st_size for f in Path(work_root(spark).removeprefix("file:")).rglob("*") if f.is_file())
+
+    names = [f"{i:02}" + "x" * 500 for i in range(60)]
+    roster = spark.createDataFrame(list(zip(names, names[1:])), "name string, supervisor string")
+    master = spark.createDataFrame([(name, name[:2]) for name in names], "name string, sam string")
+    before = stored()
+    found = access_by_reporting_line(roster, master, master.selectExpr("name", "sam AS admin_sam").limit(0), master.limit(1))
+    assert {r.supervisor[:2]: (r.people, r.logins) for r in found.collect()} == {f"{i:02}": (i, i) for i in range(1, 60)}
+    assert stored() - before < 1_000_000
