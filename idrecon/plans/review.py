@@ -28,9 +28,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from idrecon.operators.closeout import next_baseline
 from idrecon.plans.reports import Review
 from idrecon.policy import DEFAULT_POLICY, ReviewPolicy
+from idrecon.sources import conform as C
 from idrecon.sources import snapshots as S
 from idrecon.sources.csv import write_csv_report
-from idrecon.sources.conform import rejected_directory_rows
 from idrecon.sources.inputs import INPUT_TABLES, ReviewInputs, check_raw, read_raw, table_path
 
 PHASE_ONE_REPORTS = (
@@ -86,14 +86,15 @@ class ReviewRun:
             return next(iter(self._layouts.values()))[1]
         return 1 + read_raw(self.spark, self.input_folder, "directory_accounts").count() // S.ROWS_PER_BUCKET
 
-    def write_step(self, kind: str, name: str, df: DataFrame, key: str | None = None) -> int:
-        """Write one table (replacing any partial earlier attempt), then record it as complete."""
+    def write_step(self, kind: str, name: str, df: DataFrame, key: str | None = None, dealt: bool = False) -> int:
+        """Write one table (replacing any partial earlier attempt), then record it as complete. ``dealt`` is as in
+        :func:`idrecon.sources.snapshots.write_by_key`."""
         target = self.table_path(kind, name)
         # The row count is observed while the table is written, so counting costs no second pass.
         written = Observation(f"rows_{name}")
         counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
         if key:
-            S.write_by_key(counted, target, key, self.buckets, self.input_paths)
+            S.write_by_key(counted, target, key, self.buckets, self.input_paths, dealt)
             self._layouts[name] = (key, self.buckets)
         else:
             S.write_table(counted, target, self.input_paths, mode="overwrite")
@@ -121,18 +122,19 @@ CONCURRENT_STEPS = 4
 
 def _run_steps(run: ReviewRun, kind: str, steps: dict[str, Callable[[], DataFrame]],
                on_step: StepCallback | None, concurrency: int = CONCURRENT_STEPS,
-               keys: dict[str, str] | None = None) -> None:
-    """Write the tables that are not complete yet; ``keys`` gives the key of those stored by one."""
+               keys: dict[str, str] | None = None, dealt: bool = False) -> None:
+    """Write the tables that are not complete yet; ``keys`` gives the key of those stored by one, and ``dealt`` says that
+    these come in the run's buckets."""
     done, keys = run.completed(), keys or {}
     pending = {name: build for name, build in steps.items() if name not in done}
     if len(pending) <= 1 or concurrency <= 1:
         for name, build in pending.items():
-            count = run.write_step(kind, name, build(), keys.get(name))
+            count = run.write_step(kind, name, build(), keys.get(name), dealt)
             if on_step is not None:
                 on_step(name, count)
         return
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        futures = {pool.submit(lambda n=name, b=build: run.write_step(kind, n, b(), keys.get(n))): name
+        futures = {pool.submit(lambda n=name, b=build: run.write_step(kind, n, b(), keys.get(n), dealt)): name
                    for name, build in pending.items()}
         try:
             for future in as_completed(futures):
@@ -151,22 +153,22 @@ def _conformed_inputs(run: ReviewRun, tables: tuple[str, ...], policy: ReviewPol
     """Conform the raw inputs once into the run folder and read them back for every report."""
     spark, given = run.spark, given or {}
     raw = ReviewInputs(given, policy=policy, spark=spark, folder=run.input_folder)
+    person, delimiter = policy.person_key, policy.group_delimiter
     builders = {
-        "roster": lambda: raw.roster,
-        "directory_accounts": lambda: raw.directory,
-        "role_sheet": lambda: raw.role_sheet,
+        "roster": lambda: C.conform_roster(raw.roster_raw, person=person, buckets=run.buckets),
+        "directory_accounts": lambda: C.conform_directory(raw.directory_raw, delimiter, buckets=run.buckets),
+        "role_sheet": lambda: C.conform_role_sheet(raw.role_sheet_raw, delimiter, person=person, buckets=run.buckets),
         "contractors": lambda: raw.contractors,
         "review_decisions": lambda: raw.review_decisions,
         "exclusion_patterns": lambda: raw.exclusion_patterns,
     }
     steps = {f"conformed_{t}": builders[t] for t in tables}
-    steps["rejected_directory_rows"] = lambda: rejected_directory_rows(raw.directory_raw)
+    steps["rejected_directory_rows"] = lambda: C.rejected_directory_rows(raw.directory_raw)
     for t in tables:
         if t not in given:
             check_raw(spark, run.input_folder, t, policy.person_key)
-    _run_steps(run, "conformed", steps, on_step, keys={
-        "conformed_directory_accounts": "sam", "conformed_roster": policy.person_key,
-        "conformed_role_sheet": policy.person_key})
+    _run_steps(run, "conformed", steps, on_step, dealt=True, keys={
+        "conformed_directory_accounts": "sam", "conformed_roster": person, "conformed_role_sheet": person})
     conformed = {t: run.read("conformed", f"conformed_{t}") for t in tables}
     return ReviewInputs.from_conformed(conformed, policy)
 

@@ -10,7 +10,9 @@ from idrecon.operators import joins as J
 from idrecon.plans import jobs
 from idrecon.plans import review as phases
 from idrecon.plans.reports import Review
+from idrecon.sources import conform as C
 from idrecon.sources import snapshots as S
+from idrecon.sources.inputs import read_raw
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +52,26 @@ def test_tables_stored_by_key_join_without_a_shuffle(large, data_dir, scratch, k
     assert "Exchange" not in plan(a.join(b, key))
 
 
+@pytest.mark.parametrize(("table", "conform", "key"), [
+    ("roster", C.conform_roster, "name"), ("directory_accounts", C.conform_directory, "sam"),
+    ("role_sheet", C.conform_role_sheet, "name")])
+def test_conformed_tables_are_shuffled_once_to_be_stored_by_key(large, data_dir, scratch, table, conform, key):
+    raw = read_raw(large, str(data_dir / "odd"), table)
+    dealt = conform(raw, buckets=4)
+    assert len(re.findall("Exchange hashpartitioning", plan(dealt))) == 1
+    S.write_by_key(dealt, f"{scratch}/{table}", key, 4, dealt=True)
+    stored = S.read_by_key(large, f"{scratch}/{table}", key, 4)
+    assert len(stored.inputFiles()) <= 4
+    assert "Exchange" not in plan(stored.groupBy(key).count())
+    keys = stored.select(key)
+    assert keys.exceptAll(conform(raw).select(key)).isEmpty() and conform(raw).count() == stored.count()
+
+
+def test_only_rows_with_a_problem_are_shuffled_for_the_quarantine(large, data_dir):
+    rejected = C.rejected_directory_rows(read_raw(large, str(data_dir / "odd"), "directory_accounts"))
+    assert "Filter (size(" in plan(rejected).split("Exchange")[-1]
+
+
 def test_closing_reports_of_a_run_shuffle_neither_accounts_nor_master(large, data_dir, scratch):
     folder = str(data_dir / "sf0.001")
     phases.run_review(large, folder, scratch, "one")
