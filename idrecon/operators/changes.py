@@ -75,13 +75,17 @@ def person_title_differences(population: DataFrame, role_sheet: DataFrame, perso
 
 def entitlements(population: DataFrame, group_delimiter: str = ",", person: str = "name") -> DataFrame:
     """One row per review-population account and distinct normalised group it holds."""
-    return (
-        population.select(
-            *person_columns(person, "email", "sam"), norm("title").alias("title"),
-            F.explode(group_array("member_of", group_delimiter)).alias("group_name"),
-        )
-        .distinct()
-    )
+    # A row for each group repeats all other columns about ten times, so accounts are brought together before that.
+    accounts = population.where(F.col("member_of").isNotNull()).groupBy(
+        *person_columns(person, "email", "sam"), norm("title").alias("title")).agg(
+        F.array_join(F.collect_set("member_of"), group_delimiter).alias("member_of"))
+    return accounts.withColumn("group_name", F.explode(group_array("member_of", group_delimiter))).drop("member_of")
+
+
+def _listed_groups(role_sheet: DataFrame, person: str) -> DataFrame:
+    """The groups that the role sheet lists for each person, as one list ``listed``."""
+    return role_sheet.where(F.col(person).isNotNull()).groupBy(person).agg(
+        F.array_distinct(F.flatten(F.collect_set("groups"))).alias("listed"))
 
 
 def baseline_entitlements(role_sheet: DataFrame, person: str = "name") -> DataFrame:
@@ -94,13 +98,14 @@ def baseline_entitlements(role_sheet: DataFrame, person: str = "name") -> DataFr
 
 def retained_entitlements(current: DataFrame, role_sheet: DataFrame, person: str = "name") -> DataFrame:
     """Current entitlements whose (person, group) pair the role sheet also lists."""
-    kept = having_key(current, baseline_entitlements(role_sheet, person), [person, "group_name"])
+    kept = current.join(_listed_groups(role_sheet, person), person).where(F.array_contains("listed", F.col("group_name")))
     return kept.select(*person_columns(person, *ENTITLEMENT))
 
 
 def added_entitlements(current: DataFrame, role_sheet: DataFrame, hires: DataFrame, person: str = "name") -> DataFrame:
     """Groups gained since the last review; new hires are left out. Removed groups are not reported."""
-    gained = lacking_key(current, baseline_entitlements(role_sheet, person), [person, "group_name"])
+    before = current.join(_listed_groups(role_sheet, person), person, "left")
+    gained = before.where(~F.coalesce(F.array_contains("listed", F.col("group_name")), F.lit(False)))
     return lacking_key(gained, hires, person).select(*person_columns(person, *ENTITLEMENT))
 
 
