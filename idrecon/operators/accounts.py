@@ -186,8 +186,9 @@ def privileged_group_holders(directory: DataFrame, role_sheet: DataFrame, master
     held = (
         directory.where(F.col("sam").isNotNull())
         .select("sam", "name", "email", F.explode("groups").alias("group_name"))
+        # The names of the admin groups are few next to the memberships, so these are not shuffled to look them up.
+        .join(F.broadcast(privileged), "group_name", "left_semi")
         .distinct()
-        .join(privileged, "group_name", "left_semi")
         .withColumn("admin_login", F.col("sam").contains(F.lit(marker)))
         .withColumn("owner_sam", F.replace(F.col("sam"), F.lit(marker), F.lit("")))
     )
