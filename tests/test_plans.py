@@ -72,6 +72,18 @@ def test_only_rows_with_a_problem_are_shuffled_for_the_quarantine(large, data_di
     assert "Filter (size(" in plan(rejected).split("Exchange")[-1]
 
 
+def test_groups_are_spread_out_only_after_accounts_meet(large, data_dir):
+    review = Review.from_folder(large, str(data_dir / "sf0.001")).with_links_stored()
+    assert "Generate explode" not in plan(review.entitlements).split("Exchange", 1)[1]
+    for report in (review.retained_entitlements, review.added_entitlements):
+        assert len(re.findall("Generate explode", plan(report))) == 1  # the role sheet stays one list for each person
+
+
+def test_memberships_are_not_shuffled_to_find_admin_groups(large, data_dir):
+    review = Review.from_folder(large, str(data_dir / "sf0.001")).with_links_stored()
+    assert re.search("BroadcastHashJoin [^\n]*group_name[^\n]*LeftSemi", plan(review.privileged_group_holders))
+
+
 def test_closing_reports_of_a_run_shuffle_neither_accounts_nor_master(large, data_dir, scratch):
     folder = str(data_dir / "sf0.001")
     phases.run_review(large, folder, scratch, "one")
