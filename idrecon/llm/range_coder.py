@@ -49,33 +49,41 @@ def _band_shares(counts: np.ndarray) -> np.ndarray:
 
 
 class _Model:
-    """The mixed distribution of the next id in each block: first order 2's share, then order 1's, then order 0's."""
+    """The mixed distribution of the next id in each block: first order 2's share, then order 1's, then order 0's.
+
+    Arrays with two rows hold order 1, then order 2.
+    """
 
     def __init__(self, shares: np.ndarray, blocks: int) -> None:
         block = np.arange(blocks)
-        self.rows, self.standings, self.band_rows = block * _SLOTS, block * 4, block * (_BANDS + 1)
+        self.blocks, self.block = blocks, block
+        self.rows = np.stack([block, block + blocks]) * _SLOTS
+        self.standings = np.stack([block, block + blocks]) * 4
         self.shares = shares.reshape(-1)
-        self.found = np.concatenate([np.repeat(np.arange(row.size - 1), np.diff(row)) for row in shares])
-        self.bands = np.tile(np.linspace(0, 1 << _ADAPTIVE_BITS, _BANDS + 1).astype(np.int32), (blocks, 1))
+        self.found = np.concatenate([np.repeat(np.arange(row.size - 1, dtype=np.int32), np.diff(row)) for row in shares])
+        self.bands = np.repeat(np.linspace(0, 1 << _ADAPTIVE_BITS, _BANDS + 1).astype(np.int32)[:, None], blocks, axis=1)
         self.band = self.bands.reshape(-1)
-        steps = np.arange(_BANDS + 1, dtype=np.int32)
+        steps = np.arange(_BANDS + 1, dtype=np.int32)[:, None]
         low, high = steps * _LEAST_BAND, (1 << _ADAPTIVE_BITS) - (_BANDS - steps) * _LEAST_BAND
-        self.band_goal = np.where(steps[None] > np.arange(_BANDS)[:, None], high, low)
+        self.band_goal = np.where(steps > np.arange(_BANDS), high, low)
         # By order: id << 2 | times confirmed (up to 3), and the share of 2**16 for each number of times.
-        self.followers = [np.zeros(blocks * _SLOTS, np.int64) for _ in (1, 2)]
-        self.trust = [np.tile([1 << 12, 1 << 13, 1 << 14, 1 << 15], blocks) for _ in (1, 2)]
+        self.followers = np.zeros(2 * blocks * _SLOTS, np.int32)
+        self.trust = np.tile([1 << 12, 1 << 13, 1 << 14, 1 << 15], 2 * blocks)
+        self.slots = np.zeros((2, blocks), np.int64)
         self.last = self.before = np.zeros(blocks, np.int64)
         self.steps = 0
 
     def predict(self) -> None:
         mixed = self.last * 40503
-        self.slots = [self.rows + (mixed >> 5 & _SLOTS - 1),
-                      self.rows + ((mixed ^ self.before * 30011) >> 4 & _SLOTS - 1)]
-        self.seen = [followers[slots] for followers, slots in zip(self.followers, self.slots, strict=True)]
-        self.named = [seen >> 2 for seen in self.seen]
-        self.kept = [seen & 3 for seen in self.seen]
-        self.standing = [self.standings + kept for kept in self.kept]
-        self.trusted = [trust[standing] for trust, standing in zip(self.trust, self.standing, strict=True)]
+        np.right_shift(mixed, 5, out=self.slots[0])
+        np.right_shift(mixed ^ self.before * 30011, 4, out=self.slots[1])
+        self.slots &= _SLOTS - 1
+        self.slots += self.rows
+        seen = self.followers.take(self.slots)
+        self.named = seen >> 2
+        self.kept = seen & 3
+        self.standing = self.standings + self.kept
+        self.trusted = self.trust.take(self.standing)
         self.second = self.trusted[1] << _TOTAL_BITS - 16
         self.first = ((1 << _TOTAL_BITS) - self.second) * self.trusted[0] >> 16
         self.known = self.first + self.second
@@ -83,40 +91,43 @@ class _Model:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids: in the share of the highest order that names them."""
-        self.right = [named == ids for named in self.named]
-        by_second = self.right[1]
-        by_first = self.right[0] & ~by_second
+        self.right = self.named == ids
         band = ids >> 12
-        cell = self.band_rows + band
-        start = self.band[cell].astype(np.int64)
-        across = self.band[cell + 1] - start
+        cell = band * self.blocks + self.block
+        start = self.band.take(cell).astype(np.int64)
+        across = self.band.take(cell + self.blocks) - start
         start <<= _BAND_BITS
         inside = ids + band  # each band's shares have one entry more than it has ids
-        low = self.rest * (start + across * self.shares[inside]) >> _SHIFT
-        width = (self.rest * (start + across * self.shares[inside + 1]) >> _SHIFT) - low
-        plain = ~(by_first | by_second)
-        return ((low + self.known) * plain + self.second * by_first,
-                width * plain + self.first * by_first + self.second * by_second)
+        low = self.rest * (start + across * self.shares.take(inside)) >> _SHIFT
+        width = (self.rest * (start + across * self.shares.take(inside + 1)) >> _SHIFT) - low
+        low += self.known
+        by_first, by_second = self.right
+        np.copyto(low, self.second, where=by_first)
+        np.copyto(width, self.first, where=by_first)
+        np.copyto(low, 0, where=by_second)
+        np.copyto(width, self.second, where=by_second)
+        return low, width
 
     def find(self, place: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the places."""
         goal = ((np.maximum(place - self.known, 0) + 1 << _SHIFT) - 1) // self.rest
-        band = (self.bands[:, 1:_BANDS] <= (goal >> _BAND_BITS).astype(np.int32)[:, None]).sum(axis=1)
-        cell = self.band_rows + band
-        start = self.band[cell].astype(np.int64)
-        inside = (goal - (start << _BAND_BITS)) // (self.band[cell + 1] - start)
-        ids = (band << 12) + self.found[(band << _BAND_BITS) + inside]
-        ids = np.where(place < self.known, self.named[0], ids)
-        return np.where(place < self.second, self.named[1], ids)
+        below = self.bands[1:_BANDS] <= (goal >> _BAND_BITS).astype(np.int32)
+        band = np.add.reduce(below.view(np.int8), axis=0, dtype=np.int8).astype(np.int64)
+        cell = band * self.blocks + self.block
+        start = self.band.take(cell).astype(np.int64)
+        inside = (goal - (start << _BAND_BITS)) // (self.band.take(cell + self.blocks) - start)
+        ids = (band << 12) + self.found.take((band << _BAND_BITS) + inside, mode="clip")
+        np.copyto(ids, self.named[0], where=place < self.known)
+        np.copyto(ids, self.named[1], where=place < self.second)
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids that :meth:`interval` was last asked for."""
-        for k, right in enumerate(self.right):
-            self.trust[k][self.standing[k]] = self.trusted[k] + (right * _MOST + _LEAST - self.trusted[k] >> 4)
-            self.followers[k][self.slots[k]] = (ids << 2) + np.minimum(self.kept[k] + 1, 3) * right
+        self.trust[self.standing] = self.trusted + (self.right * _MOST + _LEAST - self.trusted >> 4)
+        self.followers[self.slots] = (ids << 2) + np.minimum(self.kept + 1, 3) * self.right
         self.steps += 1
         if self.steps % 4 == 0:  # bands change slowly, every fourth id tells enough
-            self.bands += (self.band_goal[ids >> 12] - self.bands) >> 3
+            self.bands += (self.band_goal.take(ids >> 12, axis=1) - self.bands) >> 3
         self.before, self.last = self.last, ids
 
 
@@ -131,7 +142,7 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
     if blocks:
         lengths[-1] = ids.size - block_ids * (blocks - 1)
     sums = np.array([zlib.crc32(ids[i * block_ids : (i + 1) * block_ids]) for i in range(blocks)], "<u4")
-    rows = np.zeros((blocks, block_ids), np.int64)
+    rows = np.zeros((blocks, block_ids), np.uint16)
     rows.reshape(-1)[: ids.size] = ids
     rows = np.ascontiguousarray(rows.T)
     model = _Model(_band_shares(scaled), blocks)
@@ -139,12 +150,12 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
     used = np.zeros(blocks, np.int64)
     low, width = np.zeros(blocks, _U), np.full(blocks, 1 << 63, _U)
     for step in range(int(lengths.max(initial=0))):
-        now = rows[step]
+        now = rows[step].astype(np.int64)
         model.predict()
         start, share = model.interval(now)
         part = width >> _U(_TOTAL_BITS)
-        low += part * start.astype(_U)
-        width = part * share.astype(_U)
+        low += part * start.view(_U)
+        width = part * share.view(_U)
         short = np.flatnonzero(width < _U(1 << 31))
         digits[used[short], short] = low[short] >> _U(31)
         low[short] = (low[short] & _U((1 << 31) - 1)) << _U(32)
@@ -176,14 +187,14 @@ def decode(coded: bytes) -> np.ndarray:
     sums = np.frombuffer(coded, "<u4", blocks, at)
     sizes = np.frombuffer(coded, "<u4", blocks, at + 4 * blocks).astype(np.int64)
     body = np.frombuffer(coded, "<u4", offset=at + 8 * blocks)
-    digits = np.zeros((block_ids + 5, blocks), _U)
+    digits = np.zeros((block_ids + 5, blocks), np.uint32)
     owner = np.repeat(np.arange(blocks), sizes)
     digits[np.arange(owner.size) - np.repeat(np.cumsum(sizes) - sizes, sizes), owner] = body
     model = _Model(_band_shares(scaled), blocks)
-    rows = np.zeros((block_ids, blocks), np.int64)
+    rows = np.zeros((block_ids, blocks), np.uint16)
     # The value read so far less the interval's start: 63 bits, so digits arrive shifted by one bit.
-    ahead = (digits[0] << _U(31)) | (digits[1] >> _U(1))
-    used, every = np.ones(blocks, np.int64), np.arange(blocks)
+    ahead = (digits[0].astype(_U) << _U(31)) | (digits[1] >> 1)
+    at, final, digits = np.arange(blocks) + blocks, digits.size - blocks, digits.reshape(-1)
     width = np.full(blocks, 1 << 63, _U)
     for step in range(min(block_ids, count)):
         model.predict()
@@ -191,14 +202,14 @@ def decode(coded: bytes) -> np.ndarray:
         place = np.minimum(ahead // part, _U((1 << _TOTAL_BITS) - 1)).astype(np.int64)
         now = model.find(place)
         start, share = model.interval(now)
-        ahead -= part * start.astype(_U)
-        width = part * share.astype(_U)
-        short = width < _U(1 << 31)
-        bits = (digits[used, every] & _U(1)) << _U(31) | digits[np.minimum(used + 1, len(digits) - 1), every] >> _U(1)
-        ahead = np.where(short, ahead << _U(32) | bits, ahead)
-        width = np.where(short, width << _U(32), width)
-        used += short
-        used = np.minimum(used, len(digits) - 1)
+        ahead -= part * start.view(_U)
+        width = part * share.view(_U)
+        short = np.flatnonzero(width < _U(1 << 31))
+        here = at.take(short)
+        beyond = np.minimum(here + blocks, final + short)
+        ahead[short] = ahead.take(short) << _U(32) | (digits.take(here) << 31 | digits.take(beyond) >> 1)
+        width[short] <<= _U(32)
+        at[short] = beyond
         rows[step] = now
         model.learn(now)
     ids = rows.T.astype("<u2").reshape(-1)[:count]

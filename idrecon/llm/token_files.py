@@ -28,8 +28,10 @@ from idrecon.sources.snapshots import work_root
 
 # A bundle is closed at the first document that brings it to so many ids.
 BUNDLE_IDS = 1 << 21
-# Known pieces of text that a task keeps with their ids.
-KNOWN_PIECES = 1_000_000
+# Known pieces of text that are kept with their ids: so many new ones, and those in use before them.
+KNOWN_PIECES = 100_000
+# Texts whose unseen pieces are encoded together.
+TOGETHER = 16
 
 
 # A word with the white space before it, or white space that ends a text.
@@ -41,7 +43,7 @@ class PieceEncoder:
     seen.
 
     Byte-level BPE never joins a word with white space after it, so a text's ids are those of its pieces. The unseen
-    pieces of a text are encoded in one call and told apart by the number of bytes that each id stands for.
+    pieces of some texts are encoded in one call and told apart by the number of bytes that each id stands for.
     """
 
     def __init__(self, path: str) -> None:
@@ -54,6 +56,7 @@ class PieceEncoder:
         for token_id, token in self.tokenizer.get_added_tokens_decoder().items():
             self.widths[token_id] = len(token.content.encode())
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2")
@@ -66,19 +69,28 @@ class PieceEncoder:
         coded = ids.tobytes()
         self.known.update(zip(pieces, map(coded.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
 
+    def recall(self, pieces: set[str]) -> set[str]:
+        """Those of the pieces that have not been seen; the others are known from now on."""
+        unseen = pieces.difference(self.known)
+        new = unseen.difference(self.earlier)
+        self.known.update((piece, self.earlier[piece]) for piece in unseen - new)
+        return new
+
     def ids(self, text: str) -> bytes:
         """The ids as little-endian 16-bit numbers."""
-        pieces = _PIECE.findall(text)
+        return self.ids_of_each([text])[0]
+
+    def ids_of_each(self, texts: list[str]) -> list[bytes]:
         if len(self.known) >= KNOWN_PIECES:
-            self.known.clear()
+            self.known, self.earlier = {}, self.known
+        by_text = [_PIECE.findall(text) for text in texts]
         # Only the first piece can lack white space, and only the last one can lack a word.
-        for piece in (*pieces[:1], *pieces[-1:]):
-            if piece not in self.known:
-                self.known[piece] = self.encode(piece).tobytes()
-        unseen = set(pieces).difference(self.known)
+        for piece in self.recall({piece for pieces in by_text for piece in (*pieces[:1], *pieces[-1:])}):
+            self.known[piece] = self.encode(piece).tobytes()
+        unseen = self.recall(set().union(*by_text))
         if unseen:
             self.learn(list(unseen))
-        return b"".join(map(self.known.__getitem__, pieces))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in by_text]
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int = 0) -> None:
@@ -101,14 +113,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, place, doc_ids, texts, held = PieceEncoder(SparkFiles.get(name)), 0, [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encoder.ids(text.as_py()) + end
-                doc_ids.append(doc_id)
-                texts.append(ids)
-                held += len(ids) // 2
-                if held >= BUNDLE_IDS:
-                    yield bundle(place, doc_ids, texts)
-                    place, doc_ids, texts, held = place + 1, [], [], 0
+            for some in (batch.slice(start, TOGETHER) for start in range(0, len(batch), TOGETHER)):
+                for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder.ids_of_each(some["text"].to_pylist()), strict=True):
+                    doc_ids.append(doc_id)
+                    texts.append(ids + end)
+                    held += len(ids) // 2 + 1
+                    if held >= BUNDLE_IDS:
+                        yield bundle(place, doc_ids, texts)
+                        place, doc_ids, texts, held = place + 1, [], [], 0
         if doc_ids:
             yield bundle(place, doc_ids, texts)
 

@@ -231,6 +231,20 @@ def test_pieces_give_the_ids_of_the_whole_text():
         assert encoder.ids(text) == encoder.encode(text).tobytes(), repr(text)
 
 
+def test_words_in_use_stay_known_after_many_others(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_PIECES", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, draw = token_files.PieceEncoder(path), random.Random(6)
+    words = ["quorvian", "Señor", "it's", "don't", "x1", "end<|endoftext|>", "l'", "état", "a_b"]
+    ends = ["", ".", "...***", ",", "!?)", "'", "_", ".'s", "-", "<|endoftext|>."]
+    for _ in range(300):
+        texts = [" ".join(draw.choice(words) + draw.choice(ends) for _ in range(draw.randrange(12))) for _ in range(5)]
+        assert encoder.ids_of_each(texts) == [encoder.encode(text).tobytes() for text in texts]
+        assert len(encoder.known) + len(encoder.earlier) < 2 * (50 + 5 * 12)  # what is kept stays small
+    monkeypatch.setattr(encoder, "encode", lambda text: pytest.fail(f"{text!r} was known"))
+    encoder.ids_of_each(texts)
+
+
 def test_quality_tells_junk_without_labels():
     good = [prose(i, 100) for i in range(80)]
     poor = ["!!! ".join(prose(i, 60).upper().split()) for i in range(10)] + ["spam " * 90 for _ in range(6)]
